@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hitparade.operators import metrics
 from hitparade.operators.history import clean_history, with_day
 from hitparade.plans.sqlparts import with_clean
+from hitparade.session import new_folder
+from hitparade.sources.cache import CachedTable
+from hitparade.sources.sinks import write_parquet
 from hitparade.sources.tables import chart_entries
 
 DASHBOARD_OVERVIEW_SQL = """
@@ -58,3 +63,46 @@ def daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = with_day(clean_history(chart_entries(spark, data_dir)))
     return metrics.grouped_tiles(clean, ["day"]).select(
         "day", "songs", "artists", "regions", "entries", "total_streams")
+
+
+DASHBOARD_CACHE_REFRESH_SQL = """
+SELECT 'cached' AS phase, count(DISTINCT title) AS songs, count(DISTINCT artist) AS artists,
+       count(DISTINCT region) AS regions, CAST(coalesce(sum(streams), 0) AS BIGINT) AS total_streams
+FROM chart_entries WHERE loaded_at < TIMESTAMP '2023-01-01 00:00:00'
+UNION ALL
+SELECT 'refreshed', count(DISTINCT title), count(DISTINCT artist), count(DISTINCT region),
+       CAST(coalesce(sum(streams), 0) AS BIGINT)
+FROM chart_entries
+"""
+
+
+def dashboard_cache_refresh(spark: SparkSession, data_dir: str,
+                            cutoff: str = "2023-01-01 00:00:00",
+                            table_dir: str | None = None) -> DataFrame:
+    """Serve the tiles from a cached chart table, then see rows loaded later.
+
+    The chart table folder first holds the rows loaded before ``cutoff``; the
+    table is cached and the tiles computed from the cache. Then the later
+    rows land in the folder as new files, the cache is invalidated and the
+    table read again, and the tiles are computed once more. Each phase's
+    tiles are checkpointed when computed, so the first is not recomputed
+    from the refreshed table.
+    """
+    table_dir = table_dir or new_folder(spark, "dashboard_table")
+    entries = chart_entries(spark, data_dir)
+    limit = F.lit(cutoff).cast("timestamp_ntz")
+    write_parquet(entries.where(F.col("loaded_at") < limit), table_dir, mode="append")
+    shared = CachedTable(spark, "chart_table_" + uuid.uuid4().hex[:8],
+                         lambda: spark.read.parquet(table_dir))
+    cached = (metrics.overview(shared.load()).select(F.lit("cached").alias("phase"), "*")
+              .checkpoint())
+    write_parquet(entries.where(~(F.col("loaded_at") < limit)), table_dir, mode="append")
+    refreshed = (metrics.overview(shared.invalidate())
+                 .select(F.lit("refreshed").alias("phase"), "*").checkpoint())
+    return cached.unionByName(refreshed)
+
+
+def pro_dashboard_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The professional page: the shared chart table, loaded once and cached."""
+    shared = CachedTable(spark, "chart_table", lambda: chart_entries(spark, data_dir))
+    return shared.load()
