@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hitparade.operators import metrics
+from hitparade.operators import approx, metrics
 from hitparade.operators.history import clean_history, with_day
 from hitparade.plans.sqlparts import with_clean
 from hitparade.session import new_folder
@@ -106,3 +106,25 @@ def pro_dashboard_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The professional page: the shared chart table, loaded once and cached."""
     shared = CachedTable(spark, "chart_table", lambda: chart_entries(spark, data_dir))
     return shared.load()
+
+
+def approx_daily_distinct(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Per chart day: exact rows, approximate distinct tracks and artists."""
+    return approx.daily_distinct(clean_history(chart_entries(spark, data_dir)), rsd)
+
+
+def approx_streams_quantiles(spark: SparkSession, data_dir: str,
+                             accuracy: int = 10_000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of top-chart streams per region."""
+    return approx.streams_quantiles(clean_history(chart_entries(spark, data_dir)), accuracy)
+
+
+APPROX_TOP_TITLES_SQL = with_clean("""
+SELECT title, count(*) AS est_rows FROM clean WHERE title IS NOT NULL GROUP BY title
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM clean WHERE title IS NOT NULL)
+""")
+
+
+def approx_top_titles(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Titles that take at least ``share`` of all titled chart rows."""
+    return approx.heavy_titles(clean_history(chart_entries(spark, data_dir)), share)
