@@ -66,7 +66,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     cannot be mapped and are left out.
     """
     lines = distinct_lines(lines)
-    parsed = (data_lines(lines).join(headers(lines), "file_id", "inner")
+    return parse_with_headers(data_lines(lines), headers(lines))
+
+
+def parse_with_headers(data: DataFrame, file_headers: DataFrame) -> DataFrame:
+    """Parse data lines against per-file headers (``file_id``, ``_header``)."""
+    parsed = (data.join(file_headers, "file_id", "inner")
               .withColumn("_closed", quotes_closed(F.col("line")))
               .withColumn("_fields", F.when(F.col("_closed"), split_fields(F.col("line")))))
     values = {HEADER_TO_COLUMN[h]: field(h) for h in HEADER_NAMES}
