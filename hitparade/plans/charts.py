@@ -464,3 +464,14 @@ def chart_day_table(spark: SparkSession, data_dir: str, region: str | None = Non
     order = Window.orderBy(F.col("rank").asc_nulls_last(), F.col("entry_id").asc())
     return rows.select(F.row_number().over(order).cast("int").alias("position"), "rank", "title",
                        "artist", "track_url", "trend", "streams", "entry_id")
+
+
+CHART_DAY_TABLE_SQL = with_clean("""
+SELECT CAST(row_number() OVER (ORDER BY rank NULLS LAST, entry_id) AS INTEGER) AS position,
+       rank, title, artist, track_url, trend, streams, entry_id
+FROM dated d WHERE chart = 'top' AND day IS NOT NULL AND (day, region) = (
+  SELECT (day, region) FROM (
+    SELECT day, region, count(*) AS n FROM dated
+    WHERE chart = 'top' AND day IS NOT NULL AND region IS NOT NULL GROUP BY day, region)
+  ORDER BY day DESC, n DESC, region COLLATE "C" LIMIT 1)
+""")

@@ -128,3 +128,6 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM clean WHERE title IS NOT NULL)
 def approx_top_titles(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Titles that take at least ``share`` of all titled chart rows."""
     return approx.heavy_titles(clean_history(chart_entries(spark, data_dir)), share)
+
+
+PRO_DASHBOARD_LOAD_SQL = "SELECT * FROM chart_entries"

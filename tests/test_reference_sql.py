@@ -16,6 +16,8 @@ CASES = [
     (dashboard.daily_overview, dashboard.DAILY_OVERVIEW_SQL),
     (dashboard.dashboard_cache_refresh, dashboard.DASHBOARD_CACHE_REFRESH_SQL),
     (dashboard.approx_top_titles, dashboard.APPROX_TOP_TITLES_SQL),
+    (dashboard.pro_dashboard_load, dashboard.PRO_DASHBOARD_LOAD_SQL),
+    (charts.chart_day_table, charts.CHART_DAY_TABLE_SQL),
     (notebook.chart_shape, notebook.CHART_SHAPE_SQL),
     (notebook.column_profile, notebook.COLUMN_PROFILE_SQL),
     (notebook.null_counts, notebook.NULL_COUNTS_SQL),
