@@ -24,8 +24,12 @@ def has_chart_day(df: DataFrame) -> Column:
 
 
 def one_row_per_entry(entries: DataFrame) -> DataFrame:
-    """Drop stored copies: rows sharing an ``entry_id`` are identical."""
-    return entries.dropDuplicates(["entry_id"])
+    """Drop stored copies: rows sharing an ``entry_id`` are identical.
+
+    Because copies are equal in every column, a whole-row ``distinct`` (a
+    hash aggregate) does it without sorting the table.
+    """
+    return entries.distinct()
 
 
 def kept_load(df: DataFrame) -> DataFrame:
@@ -46,17 +50,16 @@ def clean_history(entries: DataFrame) -> DataFrame:
 
     Rows with a NULL in ``chart_date``, ``region`` or ``chart`` have no
     chart-day and are kept (one copy each). The keyed rows are shuffled once,
-    by chart-day: copies of a row share their chart-day, so copy removal and
-    the choice of load both run inside that single exchange.
+    by chart-day, and everything after reuses that partitioning: copies of a
+    row are identical and share their chart-day, so ``distinct`` is a hash
+    aggregate with no second exchange, and the two windows that pick the
+    kept load (per file, then per chart-day) share one sort.
     """
     columns = entries.columns
-    keyed = entries.where(has_chart_day(entries)).repartition(*CHART_DAY)
-    copies = Window.partitionBy(*CHART_DAY, "entry_id").orderBy("loaded_at")
-    keyed = (keyed.withColumn("_copy", F.row_number().over(copies))
-                  .where(F.col("_copy") == 1)
-                  .transform(kept_load)
-                  .where(F.col("file_id") == F.col("_kept_file"))
-                  .select(*columns))
+    keyed = (entries.where(has_chart_day(entries)).repartition(*CHART_DAY).distinct()
+             .transform(kept_load)
+             .where(F.col("file_id") == F.col("_kept_file"))
+             .select(*columns))
     loose = one_row_per_entry(entries.where(~has_chart_day(entries)))
     return keyed.unionByName(loose)
 
