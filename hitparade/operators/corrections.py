@@ -34,8 +34,8 @@ def history_rows(entries: DataFrame) -> DataFrame:
     """
     if "correction_id" not in entries.columns:
         entries = entries.withColumn("correction_id", F.lit(None).cast("bigint"))
-    with_id = entries.where(F.col("entry_id").isNotNull()).dropDuplicates(["entry_id"])
-    return with_id.unionByName(entries.where(F.col("entry_id").isNull()))
+    # copies are identical rows; added rows differ by correction_id
+    return entries.distinct()
 
 
 def merge_corrections(entries: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -32,36 +32,36 @@ def one_row_per_entry(entries: DataFrame) -> DataFrame:
     return entries.distinct()
 
 
-def kept_load(df: DataFrame) -> DataFrame:
-    """Add ``_first_loaded`` per (chart-day, file) and the chart-day's ``_kept_file``.
+def kept_loads(entries: DataFrame) -> DataFrame:
+    """Per chart-day, the file whose earliest ``loaded_at`` is latest (ties: larger file_id).
 
-    The kept load is the file whose earliest ``loaded_at`` is latest, ties to
-    the larger ``file_id``. Both windows share the chart-day partitioning.
+    Reads only the key and load columns, and both aggregations combine
+    map-side, so a chart-day holding a huge share of the rows costs one
+    partial row per task; the result has one row per chart-day.
     """
-    per_file = Window.partitionBy(*CHART_DAY, "file_id")
-    per_day = Window.partitionBy(*CHART_DAY)
-    return (df.withColumn("_first_loaded", F.min("loaded_at").over(per_file))
-              .withColumn("_kept_file",
-                          F.max(F.struct("_first_loaded", "file_id")).over(per_day)["file_id"]))
+    return (entries.where(has_chart_day(entries))
+            .groupBy(*CHART_DAY, "file_id").agg(F.min("loaded_at").alias("_first"))
+            .groupBy(*CHART_DAY)
+            .agg(F.max(F.struct("_first", "file_id"))["file_id"].alias("file_id"))
+            .withColumn("_kept", F.lit(True)))
 
 
 def clean_history(entries: DataFrame) -> DataFrame:
     """One copy of every row, and only the latest load of each chart-day.
 
-    Rows with a NULL in ``chart_date``, ``region`` or ``chart`` have no
-    chart-day and are kept (one copy each). The keyed rows are shuffled once,
-    by chart-day, and everything after reuses that partitioning: copies of a
-    row are identical and share their chart-day, so ``distinct`` is a hash
-    aggregate with no second exchange, and the two windows that pick the
-    kept load (per file, then per chart-day) share one sort.
+    Copies are identical rows, so they go with a whole-row ``distinct``,
+    combined in each task before the shuffle (a row stored many times costs
+    one row per task). The kept load of each chart-day is joined back on
+    (chart-day, file): a left join, so rows lacking a chart-day key (NULL in
+    ``chart_date``, ``region`` or ``chart``) are kept as they are. Adaptive
+    execution broadcasts the kept-load table when it is small and splits
+    skewed join partitions (a hot chart-day, or many rows without a key)
+    when it is not.
     """
     columns = entries.columns
-    keyed = (entries.where(has_chart_day(entries)).repartition(*CHART_DAY).distinct()
-             .transform(kept_load)
-             .where(F.col("file_id") == F.col("_kept_file"))
-             .select(*columns))
-    loose = one_row_per_entry(entries.where(~has_chart_day(entries)))
-    return keyed.unionByName(loose)
+    joined = one_row_per_entry(entries).join(kept_loads(entries), [*CHART_DAY, "file_id"], "left")
+    return (joined.where(F.coalesce(F.col("_kept"), F.lit(False)) | ~has_chart_day(joined))
+            .select(*columns))
 
 
 def as_of(entries: DataFrame, as_of_ts) -> DataFrame:
