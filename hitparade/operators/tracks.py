@@ -133,11 +133,19 @@ def identity_conflicts(clean: DataFrame) -> DataFrame:
 
 
 def rank_order_violations(clean: DataFrame) -> DataFrame:
-    """Top-chart rows with more streams than some better-ranked row of their chart-day."""
+    """Top-chart rows with more streams than some better-ranked row of their chart-day.
+
+    Streams are first reduced to the minimum per (chart-day, rank), combined
+    map-side; the running minimum over better ranks is a window over that
+    small table (one row per rank), joined back to the rows. A chart-day
+    with very many rows therefore never lands in one task.
+    """
     rows = clean.where(on_chart("top") & present("chart_date", "region", "rank", "streams"))
+    per_rank = rows.groupBy(*CHART_DAY, "rank").agg(F.min("streams").alias("_m"))
     better = (Window.partitionBy(*CHART_DAY).orderBy("rank")
               .rangeBetween(Window.unboundedPreceding, -1))
-    return (rows.withColumn("better_min_streams", F.min("streams").over(better))
+    floors = per_rank.select(*CHART_DAY, "rank", F.min("_m").over(better).alias("better_min_streams"))
+    return (rows.join(floors, [*CHART_DAY, "rank"])
             .where(F.col("better_min_streams") < F.col("streams"))
             .select("entry_id", "chart_date", "region", "rank", "streams", "better_min_streams"))
 
@@ -179,12 +187,14 @@ def day_completeness(clean: DataFrame) -> DataFrame:
 def with_prev_rank(clean: DataFrame) -> DataFrame:
     """Rows with track, region, chart, rank and a day, plus the track's best rank the day before.
 
-    A range frame of exactly one calendar day back over the track's own rows
-    finds it without a join; the partition is one track on one chart.
+    The best rank per track, chart and day is an aggregate (combined
+    map-side), shifted one day and joined back; no window has to hold all
+    rows of a track, however often it appears.
     """
     rows = dated(clean, *TRACK_CHART, "rank")
-    day_before = Window.partitionBy(*TRACK_CHART).orderBy("dnum").rangeBetween(-1, -1)
-    return rows.withColumn("prev_rank", F.min("rank").over(day_before))
+    best = (rows.groupBy(*TRACK_CHART, "dnum").agg(F.min("rank").alias("prev_rank"))
+            .withColumn("dnum", F.col("dnum") + 1))
+    return rows.join(best, [*TRACK_CHART, "dnum"], "left")
 
 
 def rank_movement(clean: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hitparade.operators import tracks, variants
+from hitparade.operators.ordering import number_rows
 from hitparade.operators.history import clean_history, with_day
 from hitparade.plans.sqlparts import day_sql, with_clean
 from hitparade.sources.tables import chart_entries
@@ -461,9 +462,10 @@ def chart_day_table(spark: SparkSession, data_dir: str, region: str | None = Non
     else:
         rows = rows.where((F.col("region") == F.lit(region))
                           & (F.col("day") == F.lit(day).cast("date")))
-    order = Window.orderBy(F.col("rank").asc_nulls_last(), F.col("entry_id").asc())
-    return rows.select(F.row_number().over(order).cast("int").alias("position"), "rank", "title",
-                       "artist", "track_url", "trend", "streams", "entry_id")
+    table = rows.select("rank", "title", "artist", "track_url", "trend", "streams", "entry_id")
+    numbered = number_rows(table, [], [F.col("rank").asc_nulls_last(), F.col("entry_id").asc()])
+    return numbered.select("position", "rank", "title", "artist", "track_url", "trend",
+                           "streams", "entry_id")
 
 
 CHART_DAY_TABLE_SQL = with_clean("""

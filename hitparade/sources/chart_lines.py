@@ -34,8 +34,11 @@ N_FIELDS = len(HEADER_NAMES)
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Lines stored twice (same file_id and line_no) are identical: keep one."""
-    return lines.dropDuplicates(["file_id", "line_no"])
+    """Lines stored twice (same file_id and line_no) are identical: keep one.
+
+    A whole-row ``distinct`` is a hash aggregate combined in each task.
+    """
+    return lines.select("file_id", "line_no", "line").distinct()
 
 
 def headers(lines: DataFrame) -> DataFrame:
