@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -12,7 +13,7 @@ from hitparade.plans.sqlparts import with_clean
 from hitparade.session import new_folder
 from hitparade.sources.cache import CachedTable
 from hitparade.sources.sinks import write_parquet
-from hitparade.sources.tables import chart_entries
+from hitparade.sources.tables import chart_entries, table_path
 
 DASHBOARD_OVERVIEW_SQL = """
 SELECT count(DISTINCT title) AS songs, count(DISTINCT artist) AS artists,
@@ -102,10 +103,15 @@ def dashboard_cache_refresh(spark: SparkSession, data_dir: str,
     return cached.unionByName(refreshed)
 
 
+def shared_chart_table(spark: SparkSession, data_dir: str) -> CachedTable:
+    """The chart table both dashboard pages share, cached under a name tied to its source."""
+    key = hashlib.sha1(table_path(data_dir, "chart_entries").encode("utf-8")).hexdigest()[:12]
+    return CachedTable(spark, f"chart_entries_{key}", lambda: chart_entries(spark, data_dir))
+
+
 def pro_dashboard_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The professional page: the shared chart table, loaded once and cached."""
-    shared = CachedTable(spark, "chart_table", lambda: chart_entries(spark, data_dir))
-    return shared.load()
+    return shared_chart_table(spark, data_dir).load()
 
 
 def approx_daily_distinct(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
