@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hitparade.operators import tracks, variants
 from hitparade.operators.ordering import number_rows
-from hitparade.operators.history import clean_history, with_day
+from hitparade.operators.history import with_day
+from hitparade.plans.cleaned import clean_entries
 from hitparade.plans.sqlparts import day_sql, with_clean
-from hitparade.sources.tables import chart_entries
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_history(chart_entries(spark, data_dir))
+    return clean_entries(spark, data_dir)
 
 
 TOP_TITLES_BY_STREAMS_SQL = with_clean("""

@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hitparade.operators import approx, metrics
-from hitparade.operators.history import clean_history, with_day
+from hitparade.operators.history import with_day
+from hitparade.plans.cleaned import clean_entries
 from hitparade.plans.sqlparts import with_clean
 from hitparade.session import new_folder
 from hitparade.sources.cache import CachedTable
@@ -46,7 +47,7 @@ FROM clean WHERE region IS NOT NULL GROUP BY region
 
 def region_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tiles per market over the clean history."""
-    clean = clean_history(chart_entries(spark, data_dir)).where(F.col("region").isNotNull())
+    clean = clean_entries(spark, data_dir).where(F.col("region").isNotNull())
     return metrics.grouped_tiles(clean, ["region"], tracks=True).select(
         "region", "songs", "artists", "tracks", "entries", "total_streams")
 
@@ -61,7 +62,7 @@ FROM dated WHERE day IS NOT NULL GROUP BY day
 
 def daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tiles per chart day over the clean history."""
-    clean = with_day(clean_history(chart_entries(spark, data_dir)))
+    clean = with_day(clean_entries(spark, data_dir))
     return metrics.grouped_tiles(clean, ["day"]).select(
         "day", "songs", "artists", "regions", "entries", "total_streams")
 
@@ -116,13 +117,13 @@ def pro_dashboard_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_distinct(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per chart day: exact rows, approximate distinct tracks and artists."""
-    return approx.daily_distinct(clean_history(chart_entries(spark, data_dir)), rsd)
+    return approx.daily_distinct(clean_entries(spark, data_dir), rsd)
 
 
 def approx_streams_quantiles(spark: SparkSession, data_dir: str,
                              accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of top-chart streams per region."""
-    return approx.streams_quantiles(clean_history(chart_entries(spark, data_dir)), accuracy)
+    return approx.streams_quantiles(clean_entries(spark, data_dir), accuracy)
 
 
 APPROX_TOP_TITLES_SQL = with_clean("""
@@ -133,7 +134,7 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM clean WHERE title IS NOT NULL)
 
 def approx_top_titles(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Titles that take at least ``share`` of all titled chart rows."""
-    return approx.heavy_titles(clean_history(chart_entries(spark, data_dir)), share)
+    return approx.heavy_titles(clean_entries(spark, data_dir), share)
 
 
 PRO_DASHBOARD_LOAD_SQL = "SELECT * FROM chart_entries"

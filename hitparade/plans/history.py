@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hitparade.functions.dates import dmy_date, is_iso_date
 from hitparade.operators import corrections, history, metrics
+from hitparade.plans.cleaned import clean_entries
 from hitparade.plans.sqlparts import CLEAN_HISTORY, ONE_PER_ENTRY, day_sql
 from hitparade.session import new_folder
 from hitparade.sources.sinks import VersionedTable, write_parquet
@@ -18,10 +19,12 @@ def chart_entries_dedup(spark: SparkSession, data_dir: str,
                         target: str | None = None) -> DataFrame:
     """Write the clean chart history and return it as read from the written table.
 
-    ``target`` is the folder of the clean table; by default a new folder in
-    the session's work folder.
+    Without ``target`` the table is the shared materialized clean history
+    (written once per version of the source, reused by every report);
+    with ``target`` it is (also) written to that folder.
     """
-    target = target or new_folder(spark, "chart_entries_clean")
+    if target is None:
+        return clean_entries(spark, data_dir)
     write_parquet(history.clean_history(chart_entries(spark, data_dir)), target)
     return spark.read.parquet(target)
 

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hitparade.operators import models
-from hitparade.operators.history import clean_history
+from hitparade.plans.cleaned import clean_entries
 from hitparade.operators.ordering import top_k
-from hitparade.sources.tables import chart_entries
 
 
 def streams_forecast(spark: SparkSession, data_dir: str, span: int = 14,
                      damping: float = 0.25) -> DataFrame:
     """Next-day top-chart streams of each track in each region, from its recent days."""
-    clean = clean_history(chart_entries(spark, data_dir))
+    clean = clean_entries(spark, data_dir)
     return models.latest_forecasts(clean, span, damping).select(
         "track_url", "region", F.col("day").alias("last_day"), "forecast_day", "last_streams",
         "mean_recent", "slope", "days_used", "forecast_streams")
@@ -26,7 +25,7 @@ def viral_to_top_prediction(spark: SparkSession, data_dir: str, horizon: int = 1
     not yet on the top chart, outcome known) and scores each track at its
     latest viral day in each region.
     """
-    clean = clean_history(chart_entries(spark, data_dir))
+    clean = clean_entries(spark, data_dir)
     examples = models.viral_examples(clean, horizon).checkpoint()
     model = models.fit_entry_model(examples)
     latest = top_k(examples, ["track_url", "region"], [F.col("dnum").desc()], 1)
