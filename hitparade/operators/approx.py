@@ -1,7 +1,7 @@
 """Approximate summaries for very large chart tables.
 
-Distinct counts use HyperLogLog++ sketches and quantiles use Spark's
-percentile sketch: both have a fixed size per group, merge map-side, and so
+Distinct counts use HLL sketches and quantiles use Spark's percentile
+sketch: both have a fixed size per group, merge map-side, and so
 ship the same small state per task however many rows a group holds.
 """
 
@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from hitparade.operators.history import with_day
+from hitparade.operators.metrics import approx_distinct
 
 
-def daily_distinct(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
+def daily_distinct(clean: DataFrame, lg_k: int = 14) -> DataFrame:
     return (with_day(clean).groupBy("day")
             .agg(F.count("*").alias("entries"),
-                 F.approx_count_distinct("track_url", rsd).alias("tracks"),
-                 F.approx_count_distinct("artist", rsd).alias("artists")))
+                 approx_distinct("track_url", lg_k).alias("tracks"),
+                 approx_distinct("artist", lg_k).alias("artists")))
 
 
 def streams_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -35,15 +35,22 @@ def overview(df: DataFrame) -> DataFrame:
     return df.agg(*tiles())
 
 
-def approx_overview(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """The overview with HyperLogLog++ distinct counts (relative sd ``rsd``).
+def approx_distinct(col: str, lg_k: int = 14) -> Column:
+    """Sketch estimate of the distinct non-null values (HLL, 2**lg_k buckets).
 
-    The sketches have a fixed size, so memory and shuffle stay flat however
-    many distinct values there are; repeated rows never change a sketch.
+    With the default 16,384 buckets the relative standard error is about
+    0.8%. Sketches have a fixed size, merge map-side, and are not changed by
+    repeated rows, so memory and shuffle stay flat however many distinct
+    values there are.
     """
-    return df.agg(F.approx_count_distinct("title", rsd).alias("songs"),
-                  F.approx_count_distinct("artist", rsd).alias("artists"),
-                  F.approx_count_distinct("region", rsd).alias("regions"),
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+
+
+def approx_overview(df: DataFrame, lg_k: int = 14) -> DataFrame:
+    """The overview with sketch-based distinct counts and an exact stream total."""
+    return df.agg(approx_distinct("title", lg_k).alias("songs"),
+                  approx_distinct("artist", lg_k).alias("artists"),
+                  approx_distinct("region", lg_k).alias("regions"),
                   total("streams").alias("total_streams"))
 
 

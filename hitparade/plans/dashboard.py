@@ -32,9 +32,9 @@ def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 APPROX_OVERVIEW_SQL = DASHBOARD_OVERVIEW_SQL
 
 
-def approx_overview(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_overview(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """The dashboard tiles with sketch-based distinct counts for very large tables."""
-    return metrics.approx_overview(chart_entries(spark, data_dir), rsd)
+    return metrics.approx_overview(chart_entries(spark, data_dir), lg_k)
 
 
 REGION_OVERVIEW_SQL = with_clean("""
@@ -115,9 +115,9 @@ def pro_dashboard_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_chart_table(spark, data_dir).load()
 
 
-def approx_daily_distinct(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_daily_distinct(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """Per chart day: exact rows, approximate distinct tracks and artists."""
-    return approx.daily_distinct(clean_entries(spark, data_dir), rsd)
+    return approx.daily_distinct(clean_entries(spark, data_dir), lg_k)
 
 
 def approx_streams_quantiles(spark: SparkSession, data_dir: str,
