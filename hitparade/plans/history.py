@@ -125,13 +125,14 @@ def chart_corrections_merge(spark: SparkSession, data_dir: str,
     """Merge the corrections into the chart table, written as its next version.
 
     The table under ``table_root`` (by default a new folder in the work
-    folder, seeded with the loaded history) is replaced by the merged rows;
-    running the merge again over its own output writes the same rows.
+    folder) is replaced by the merged rows as its next version; when it has
+    no version yet, the loaded history is the table to correct. Running the
+    merge again over its own output writes the same rows.
     """
     table = VersionedTable(spark, table_root or new_folder(spark, "chart_table"))
-    if table.current_version() is None:
-        table.replace(corrections.history_rows(chart_entries(spark, data_dir)))
-    merged = corrections.merge_corrections(table.read(), chart_corrections(spark, data_dir))
+    current = (table.read() if table.current_version() is not None
+               else chart_entries(spark, data_dir))
+    merged = corrections.merge_corrections(current, chart_corrections(spark, data_dir))
     return table.replace(merged)
 
 

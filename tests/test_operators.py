@@ -89,3 +89,10 @@ def test_refreshed_tiles_equal_whole_table(spark, sf001):
     tiles = {r["phase"]: r.asDict() for r in dashboard.dashboard_cache_refresh(spark, sf001).collect()}
     whole = dashboard.dashboard_overview(spark, sf001).first().asDict()
     assert {k: v for k, v in tiles["refreshed"].items() if k != "phase"} == whole
+
+
+def test_corrections_merge_rerun_writes_same_table(spark, sf001, scratch_dir):
+    from hitparade.plans import history
+    first = history.chart_corrections_merge(spark, sf001, f"{scratch_dir}/table").collect()
+    second = history.chart_corrections_merge(spark, sf001, f"{scratch_dir}/table").collect()
+    assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, second), key=repr)
