@@ -5,14 +5,14 @@ Chart rows arrive twice in two ways: a row may be stored again under the same
 from a later file with new ids. The clean history keeps one copy of each row
 and, per chart-day, only the rows of the load that came last.
 
-A chart-day holds at most a few hundred rows per load, so partitioning by it
-spreads work evenly; rows lacking a chart-day key are set apart first so that
-no NULL key collects them into a single task.
+Both steps pre-aggregate in each task before any shuffle, so neither a row
+stored very many times nor a chart-day holding a large share of the rows
+lands in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from hitparade.functions.dates import chart_day
 

@@ -1,4 +1,4 @@
-"""The exploration notebook's queries over the chart table as stored.
+"""Exploration queries over the chart table as stored.
 
 Shape, column profile, missing and distinct counts, two filters, two
 frequency tables and previews of both ends of the table. They read the table

@@ -1,4 +1,4 @@
-"""The chart demo's series jobs over ``listener_series``."""
+"""Series jobs over ``listener_series``: selection, smoothing, masks and long form for charts."""
 
 from __future__ import annotations
 
@@ -99,5 +99,5 @@ WHERE pos NOT IN (SELECT pos FROM (
 
 
 def smoothed_series_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The demo view with smoothing switched on, for all four series."""
+    """The chart view with smoothing switched on, for all four series."""
     return series_smoothing_view(spark, data_dir, smooth=True)

@@ -1,4 +1,4 @@
-"""SQL building blocks (DuckDB dialect) for the reference statements of the jobs."""
+"""SQL building blocks (DuckDB dialect) for the DuckDB statements that restate the jobs."""
 
 from __future__ import annotations
 

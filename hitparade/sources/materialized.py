@@ -18,14 +18,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hitparade.session import work_dir
-from hitparade.sources.sinks import _fs, exists
+from hitparade.sources.sinks import filesystem, exists
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A digest of the files under ``paths``: names, sizes and modification times."""
     digest = hashlib.sha1()
     for path in paths:
-        fs, hpath, _ = _fs(spark, path)
+        fs, hpath, _ = filesystem(spark, path)
         files = fs.listFiles(hpath, True)
         entries = []
         while files.hasNext():
@@ -43,7 +43,7 @@ def materialize(spark: SparkSession, name: str, inputs: Sequence[str],
     if not exists(spark, f"{target}/_SUCCESS"):
         staging = f"{work_dir(spark)}/materialized/_staging/{uuid.uuid4().hex}"
         build().write.parquet(staging)
-        fs, src, jvm = _fs(spark, staging)
+        fs, src, jvm = filesystem(spark, staging)
         dst = jvm.org.apache.hadoop.fs.Path(target)
         fs.mkdirs(dst.getParent())
         if not fs.rename(src, dst) and not exists(spark, f"{target}/_SUCCESS"):

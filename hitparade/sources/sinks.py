@@ -17,7 +17,8 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None
     df.write.mode(mode).parquet(path)
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, the path object, and the JVM gateway."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
@@ -25,20 +26,20 @@ def _fs(spark: SparkSession, path: str):
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    fs, hpath, _ = _fs(spark, path)
+    fs, hpath, _ = filesystem(spark, path)
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _fs(spark, path)
+    fs, hpath, _ = filesystem(spark, path)
     return bool(fs.exists(hpath))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small marker file (fails if it already exists)."""
-    fs, hpath, _ = _fs(spark, path)
+    fs, hpath, _ = filesystem(spark, path)
     out = fs.create(hpath, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()

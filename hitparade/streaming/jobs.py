@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from hitparade.functions.dates import chart_day
 from hitparade.operators import corrections as corr
-from hitparade.operators.ordering import top_k
 from hitparade.sources import chart_lines as cl
 from hitparade.streaming.state import BatchLog, OnceTable
 

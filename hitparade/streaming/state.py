@@ -13,9 +13,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from hitparade.sources.sinks import exists, list_dirs, write_text
+from hitparade.sources.sinks import filesystem, exists, list_dirs, write_text
 
 
 class BatchLog:
@@ -33,8 +33,7 @@ class BatchLog:
         return sorted(int(n) for n in self._names())
 
     def _names(self) -> list[str]:
-        from hitparade.sources.sinks import _fs
-        fs, hpath, _ = _fs(self.spark, f"{self.root}/_commits")
+        fs, hpath, _ = filesystem(self.spark, f"{self.root}/_commits")
         if not fs.exists(hpath):
             return []
         return [s.getPath().getName() for s in fs.listStatus(hpath)]

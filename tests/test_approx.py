@@ -4,7 +4,6 @@ import math
 
 import pandas as pd
 
-from pyspark.sql import functions as F
 
 from hitparade.plans import dashboard
 from hitparade.plans.sqlparts import with_clean

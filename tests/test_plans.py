@@ -1,6 +1,6 @@
 """Physical plans: pushdown, single scans, no Python in hot paths, no single-task windows."""
 
-from hitparade.plans import charts, dashboard, delivery, history, notebook, series
+from hitparade.plans import charts, dashboard, delivery, exploration, history, series
 
 
 def plan(df) -> str:
@@ -8,7 +8,7 @@ def plan(df) -> str:
 
 
 def test_filter_and_columns_reach_the_scan(spark, sf01):
-    text = plan(notebook.streams_above_threshold(spark, sf01))
+    text = plan(exploration.streams_above_threshold(spark, sf01))
     assert "GreaterThan(streams,2000000)" in text
     text = plan(dashboard.dashboard_overview(spark, sf01))
     assert "ReadSchema: struct<region:string,title:string,artist:string,streams:bigint>" in text or \
@@ -16,7 +16,7 @@ def test_filter_and_columns_reach_the_scan(spark, sf01):
 
 
 def test_profiles_scan_once(spark, sf01):
-    for df in (notebook.column_profile(spark, sf01), notebook.null_counts(spark, sf01),
+    for df in (exploration.column_profile(spark, sf01), exploration.null_counts(spark, sf01),
                dashboard.dashboard_overview(spark, sf01)):
         assert plan(df).count("FileScan parquet") == 1
 

@@ -6,7 +6,7 @@ rows and keys).
 
 import pytest
 
-from hitparade.plans import charts, dashboard, delivery, history, notebook, series
+from hitparade.plans import charts, dashboard, delivery, exploration, history, series
 from tests.conftest import duck
 from tests.rowcompare import assert_same
 
@@ -18,16 +18,16 @@ CASES = [
     (dashboard.approx_top_titles, dashboard.APPROX_TOP_TITLES_SQL),
     (dashboard.pro_dashboard_load, dashboard.PRO_DASHBOARD_LOAD_SQL),
     (charts.chart_day_table, charts.CHART_DAY_TABLE_SQL),
-    (notebook.chart_shape, notebook.CHART_SHAPE_SQL),
-    (notebook.column_profile, notebook.COLUMN_PROFILE_SQL),
-    (notebook.null_counts, notebook.NULL_COUNTS_SQL),
-    (notebook.distinct_counts, notebook.DISTINCT_COUNTS_SQL),
-    (notebook.streams_above_threshold, notebook.STREAMS_ABOVE_THRESHOLD_SQL),
-    (notebook.title_exact_match, notebook.TITLE_EXACT_MATCH_SQL),
-    (notebook.title_counts_by_chart, notebook.TITLE_COUNTS_BY_CHART_SQL),
-    (notebook.whole_row_counts_by_title, notebook.WHOLE_ROW_COUNTS_BY_TITLE_SQL),
-    (notebook.chart_head, notebook.CHART_HEAD_SQL),
-    (notebook.chart_tail, notebook.CHART_TAIL_SQL),
+    (exploration.chart_shape, exploration.CHART_SHAPE_SQL),
+    (exploration.column_profile, exploration.COLUMN_PROFILE_SQL),
+    (exploration.null_counts, exploration.NULL_COUNTS_SQL),
+    (exploration.distinct_counts, exploration.DISTINCT_COUNTS_SQL),
+    (exploration.streams_above_threshold, exploration.STREAMS_ABOVE_THRESHOLD_SQL),
+    (exploration.title_exact_match, exploration.TITLE_EXACT_MATCH_SQL),
+    (exploration.title_counts_by_chart, exploration.TITLE_COUNTS_BY_CHART_SQL),
+    (exploration.whole_row_counts_by_title, exploration.WHOLE_ROW_COUNTS_BY_TITLE_SQL),
+    (exploration.chart_head, exploration.CHART_HEAD_SQL),
+    (exploration.chart_tail, exploration.CHART_TAIL_SQL),
     (history.chart_entries_dedup, history.CHART_ENTRIES_DEDUP_SQL),
     (history.chart_history_as_of, history.CHART_HISTORY_AS_OF_SQL),
     (history.reloaded_chart_days, history.RELOADED_CHART_DAYS_SQL),
@@ -62,10 +62,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf01, job, sql):
+def test_matches_sql(spark, sf01, job, sql):
     assert_same(job(spark, sf01).toPandas(), duck(sf01, sql))
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
+def test_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd).toPandas(), duck(odd, sql))
