@@ -31,5 +31,8 @@ def row_counts(df: DataFrame, cols: Sequence[str], count_name: str = "n") -> Dat
     input; it stays distributed and unsorted.
     """
     cols = list(cols)
-    return (df.select(*[col(c) for c in cols]).dropna(how="any")
-              .groupBy(*[col(c) for c in cols]).agg(F.count("*").alias(count_name)))
+    complete = F.lit(True)
+    for c in cols:
+        complete = complete & col(c).isNotNull()
+    return (df.where(complete).groupBy(*[col(c) for c in cols])
+              .agg(F.count("*").alias(count_name)))

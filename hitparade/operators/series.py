@@ -54,7 +54,10 @@ def smooth(df: DataFrame, cols: Sequence[str], pos: str = "pos", enabled: bool =
     if not enabled:
         return df
     rolled = rolling_mean(df, cols, pos, n, block_size)
-    return rolled.dropna(how="any", subset=list(cols))
+    complete = F.lit(True)
+    for c in cols:
+        complete = complete & col(c).isNotNull()
+    return rolled.where(complete)
 
 
 def to_long(df: DataFrame, pos: str = "pos", cols: Sequence[str] | None = None,
