@@ -56,6 +56,11 @@ def work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def has_work_dir(spark: SparkSession) -> bool:
+    """True when the session names a shared work folder."""
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
 def new_folder(spark: SparkSession, kind: str) -> str:
     """A fresh, unused folder below the work folder for one run of a job."""
     return f"{work_dir(spark)}/{kind}/{uuid.uuid4().hex}"
