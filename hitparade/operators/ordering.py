@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from hitparade.session import has_work_dir
+
 
 def _orders(order: Sequence) -> list[Column]:
     return [F.col(o) if isinstance(o, str) else o for o in order]
@@ -64,6 +66,10 @@ def number_rows(df: DataFrame, by: Sequence[str], order: Sequence,
     sorted rows are checkpointed so both passes see the same partitions.
     """
     keys = [*[F.col(b) for b in by], *_orders(order)]
+    if not has_work_dir(df.sparkSession):
+        # nowhere to checkpoint the sorted rows: number within plain window partitions
+        w = Window.partitionBy(*by).orderBy(*_orders(order))
+        return df.withColumn(name, F.row_number().over(w).cast("int"))
     ordered = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
                  .withColumn("_part", F.spark_partition_id())
                  .withColumn("_seq", F.monotonically_increasing_id())
