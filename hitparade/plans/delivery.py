@@ -135,14 +135,17 @@ def chart_csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
+def data_line_counts(lines: DataFrame) -> DataFrame:
+    """Per delivered file_id: its distinct non-empty lines after the header (no parsing)."""
+    return cl.distinct_lines(lines).groupBy("file_id").agg(
+        F.count_if((F.col("line_no") > 1) & (F.col("line") != "")).alias("data_lines"))
+
+
 def delivery_stats(lines: DataFrame) -> DataFrame:
     """Per delivered file_id: data lines and bad lines."""
-    parsed = cl.parse_lines(lines)
-    present = cl.distinct_lines(lines).groupBy("file_id").agg(
-        F.count_if((F.col("line_no") > 1) & (F.col("line") != "")).alias("data_lines"))
-    bad = parsed.where(F.col("reason").isNotNull()).groupBy("file_id").agg(
-        F.count("*").alias("bad_lines"))
-    return present.join(bad, "file_id", "left").fillna(0, ["bad_lines"])
+    bad = (cl.quarantined(cl.parse_lines(lines)).groupBy("file_id")
+           .agg(F.count("*").alias("bad_lines")))
+    return data_line_counts(lines).join(bad, "file_id", "left").fillna(0, ["bad_lines"])
 
 
 def latest_deliveries(files: DataFrame) -> DataFrame:
@@ -204,8 +207,12 @@ FROM ({CHART_CSV_LOAD_SQL}) r JOIN chosen c ON r.file_id = c.file_id
 
 
 def chosen_deliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per file name, its latest complete delivery (data lines equal to declared rows)."""
-    stats = delivery_stats(lines)
+    """Per file name, its latest complete delivery (data lines equal to declared rows).
+
+    Completeness only needs line counts, so nothing is parsed here; the
+    parser later runs on the chosen deliveries alone.
+    """
+    stats = data_line_counts(lines)
     complete = (files.join(stats, "file_id", "inner")
                 .where(F.col("data_lines") == F.col("declared_rows")))
     return latest_deliveries(complete).select("file_id", "file_name")
