@@ -341,3 +341,14 @@ def artist_song_counts(clean: DataFrame) -> DataFrame:
                  F.count_distinct("track_url").alias("tracks"),
                  F.count_distinct("region").alias("regions"),
                  F.count("*").alias("entries"), total("streams").alias("total_streams")))
+
+
+def peak_streams(clean: DataFrame) -> DataFrame:
+    """Per track and region: the top-chart day with the most streams (earliest on ties)."""
+    daily = (dated(clean.where(on_chart("top")), "track_url", "region", "streams")
+             .groupBy("track_url", "region", "day").agg(F.sum("streams").alias("s")))
+    return (daily.groupBy("track_url", "region")
+            .agg(F.min(F.struct((-F.col("s")).alias("k"), "day", "s")).alias("_p"),
+                 F.count("*").alias("days_on_chart"))
+            .select("track_url", "region", F.col("_p.day").alias("peak_day"),
+                    F.col("_p.s").alias("peak_streams"), "days_on_chart"))

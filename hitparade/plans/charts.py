@@ -477,3 +477,54 @@ FROM dated d WHERE chart = 'top' AND day IS NOT NULL AND (day, region) = (
     WHERE chart = 'top' AND day IS NOT NULL AND region IS NOT NULL GROUP BY day, region)
   ORDER BY day DESC, n DESC, region COLLATE "C" LIMIT 1)
 """)
+
+
+TRACK_PEAK_STREAMS_SQL = with_clean("""
+SELECT track_url, region, arg_min(day, (-s, day)) AS peak_day, max(s) AS peak_streams,
+       count(*) AS days_on_chart
+FROM (SELECT track_url, region, day, sum(streams) AS s FROM dated
+      WHERE chart = 'top' AND track_url IS NOT NULL AND region IS NOT NULL
+        AND streams IS NOT NULL AND day IS NOT NULL
+      GROUP BY track_url, region, day)
+GROUP BY track_url, region
+""")
+
+
+def track_peak_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each track's best top-chart day in each region: the day, its streams, and days charted."""
+    return tracks.peak_streams(_clean(spark, data_dir))
+
+
+CANONICAL_REGION_OVERVIEW_SQL = with_clean("""
+, raw AS (SELECT region, count(*) AS n,
+                 trim(regexp_replace(replace(replace(lower(nfc_normalize(region)), 'ς', 'σ'), 'ß', 'ss'),
+                                     '\\\\s+', ' ', 'g')) AS norm
+          FROM clean WHERE region IS NOT NULL GROUP BY region),
+mains AS (SELECT norm, arg_min(region, (-n, region COLLATE "C")) AS canonical,
+                 count(*) AS n_spellings FROM raw GROUP BY norm),
+mapping AS (SELECT raw.region, canonical, n_spellings FROM raw JOIN mains ON raw.norm = mains.norm)
+SELECT canonical AS region, any_value(n_spellings) AS n_spellings,
+       count(DISTINCT title) AS songs, count(DISTINCT artist) AS artists,
+       count(DISTINCT track_url) AS tracks, count(*) AS entries,
+       CAST(coalesce(sum(streams), 0) AS BIGINT) AS total_streams
+FROM clean JOIN mapping ON clean.region = mapping.region
+GROUP BY canonical
+""")
+
+
+def canonical_region_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tiles per market with spelling variants of a market name folded into its main spelling.
+
+    The value mapping has one row per distinct raw market name, so it is
+    small and broadcast by adaptive execution; rows keep their other values.
+    """
+    clean = _clean(spark, data_dir).where(F.col("region").isNotNull())
+    mapping = variants.canonical_values(clean, "region")
+    folded = (clean.join(mapping, "region").drop("region")
+              .withColumnRenamed("canonical", "region"))
+    tiles = folded.groupBy("region").agg(
+        F.max("n_spellings").alias("n_spellings"),
+        F.count_distinct("title").alias("songs"), F.count_distinct("artist").alias("artists"),
+        F.count_distinct("track_url").alias("tracks"), F.count("*").alias("entries"),
+        F.coalesce(F.sum("streams"), F.lit(0)).cast("bigint").alias("total_streams"))
+    return tiles

@@ -18,6 +18,8 @@ CASES = [
     (dashboard.approx_top_titles, dashboard.APPROX_TOP_TITLES_SQL),
     (dashboard.pro_dashboard_load, dashboard.PRO_DASHBOARD_LOAD_SQL),
     (charts.chart_day_table, charts.CHART_DAY_TABLE_SQL),
+    (charts.track_peak_streams, charts.TRACK_PEAK_STREAMS_SQL),
+    (charts.canonical_region_overview, charts.CANONICAL_REGION_OVERVIEW_SQL),
     (exploration.chart_shape, exploration.CHART_SHAPE_SQL),
     (exploration.column_profile, exploration.COLUMN_PROFILE_SQL),
     (exploration.null_counts, exploration.NULL_COUNTS_SQL),
