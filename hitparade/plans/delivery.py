@@ -223,8 +223,9 @@ class IncrementalLoad:
 
     State lives under ``root``:
 
-    * ``runs/<run>/rows``, ``runs/<run>/quarantine``, ``runs/<run>/loaded``:
-      what one run wrote (typed rows, bad lines, loaded deliveries);
+    * ``runs/<run>/rows``, ``runs/<run>/quarantine``, ``runs/<run>/loaded``,
+      ``runs/<run>/unloaded``: what one run wrote (typed rows, bad lines,
+      loaded deliveries, file names still lacking a complete delivery);
     * ``commits/<run>``: written last; a run without it never happened.
 
     A stopped run leaves an uncommitted folder that readers ignore, and the
@@ -270,6 +271,7 @@ class IncrementalLoad:
                       .select("file_id", "line_no", "file_name", *cl.LOADED_COLUMNS[2:]),
                       f"{out}/rows")
         write_parquet(todo.select("file_name", "file_id", F.lit(run).alias("run")), f"{out}/loaded")
+        write_parquet(self.unloaded(files, lines), f"{out}/unloaded")
         if stop_before_commit:
             return run
         write_text(self.spark, f"{self.root}/commits/{run}", run)
@@ -284,6 +286,13 @@ class IncrementalLoad:
         current = self.loaded().select("file_id")
         return self._read("rows", self.ROW_SCHEMA).join(current, "file_id", "left_semi")
 
+    def unloaded_report(self) -> DataFrame:
+        """The file names the latest committed run found without a complete delivery."""
+        runs = self.committed_runs()
+        if not runs:
+            return self.spark.createDataFrame([], "file_name string")
+        return self.spark.read.parquet(f"{self.root}/runs/{runs[-1]}/unloaded")
+
     def unloaded(self, files: DataFrame, lines: DataFrame) -> DataFrame:
         """File names listed in the manifest that have no complete delivery."""
         chosen = chosen_deliveries(files, lines).select("file_name")

@@ -73,8 +73,9 @@ def test_incremental_load_restart_and_rerun(spark, sf001, scratch_dir):
     got = loader.rows().toPandas()
     assert len(got) == len(want)
     assert not got.duplicated(["file_id", "line_no"]).any()
-    assert set(loader.unloaded(files, lines).toPandas()["file_name"]).isdisjoint(
-        set(got["file_name"]))
+    unloaded = set(loader.unloaded_report().toPandas()["file_name"])
+    assert unloaded == set(loader.unloaded(files, lines).toPandas()["file_name"])
+    assert unloaded.isdisjoint(set(got["file_name"]))
 
 
 def test_null_and_present_counts_add_up(spark, odd):
