@@ -281,6 +281,15 @@ TABLE_SCHEMA = ENTRY_SCHEMA + ", correction_id bigint"
 TABLE_COLUMNS = [c.strip().split(" ")[0] for c in TABLE_SCHEMA.split(",")]
 
 
+def by_date(df: DataFrame) -> DataFrame:
+    """Range-partition rows by (chart_date, region) before a date-partitioned write.
+
+    Each task then holds a contiguous slice of days and writes few date
+    folders; a day with very many rows still spreads over tasks by market.
+    """
+    return df.repartitionByRange("chart_date", "region")
+
+
 def corrections_merge(spark: SparkSession, entries: DataFrame, source: str, root: str,
                       max_files: int | None = None) -> DataFrame:
     """Apply corrections to a chart table as they stream in, in any order.
@@ -299,7 +308,7 @@ def corrections_merge(spark: SparkSession, entries: DataFrame, source: str, root
                         CORRECTION_SCHEMA)
     from hitparade.sources.sinks import exists
     if not exists(spark, f"{table_path}/_SUCCESS"):
-        (corr.history_rows(entries).select(*TABLE_COLUMNS)
+        (by_date(corr.history_rows(entries).select(*TABLE_COLUMNS))
          .write.mode("overwrite").partitionBy("chart_date").parquet(table_path))
 
     def table() -> DataFrame:
@@ -319,7 +328,7 @@ def corrections_merge(spark: SparkSession, entries: DataFrame, source: str, root
         dates = effective.select("chart_date").distinct()
         current = table().join(dates, "chart_date", "left_semi")
         merged = corr.merge_corrections(current, effective).select(*TABLE_COLUMNS).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (by_date(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("chart_date").parquet(table_path))
         winners.add(effective, batch_id)
         log.commit(batch_id)
