@@ -18,6 +18,32 @@ RECOMMENDED_CONF = {
 }
 
 
+MB = 1 << 20
+
+
+def cluster_conf(input_bytes: int, cores: int, partition_bytes: int = 256 * MB) -> dict[str, str]:
+    """Settings sized for a cluster reading ``input_bytes`` with ``cores`` task slots.
+
+    Scan splits and shuffle partitions target ``partition_bytes`` each, so a
+    task's data fits in executor memory with room to spill; the initial
+    shuffle partition count is generous (input size over target size, at
+    least twice the cores) and adaptive execution coalesces small ones.
+    Joins broadcast only sides measured below 64 MB at run time, and skewed
+    join partitions (over 4x the median and 512 MB) are split.
+    """
+    shuffle = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * MB),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * MB),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * MB),
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "hitparade",
                   shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
                   extra: dict | None = None) -> SparkSession:

@@ -97,3 +97,10 @@ def test_corrections_merge_rerun_writes_same_table(spark, sf001, scratch_dir):
     first = history.chart_corrections_merge(spark, sf001, f"{scratch_dir}/table").collect()
     second = history.chart_corrections_merge(spark, sf001, f"{scratch_dir}/table").collect()
     assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, second), key=repr)
+
+
+def test_cluster_conf_sizes_partitions():
+    from hitparade.session import cluster_conf
+    conf = cluster_conf(100 * (1 << 40), cores=4000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409_600
+    assert cluster_conf(1 << 20, cores=8)["spark.sql.shuffle.partitions"] == "16"
