@@ -498,7 +498,7 @@ def track_peak_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 CANONICAL_REGION_OVERVIEW_SQL = with_clean("""
 , raw AS (SELECT region, count(*) AS n,
                  trim(regexp_replace(replace(replace(lower(nfc_normalize(region)), 'ς', 'σ'), 'ß', 'ss'),
-                                     '\\\\s+', ' ', 'g')) AS norm
+                                     '\\s+', ' ', 'g')) AS norm
           FROM clean WHERE region IS NOT NULL GROUP BY region),
 mains AS (SELECT norm, arg_min(region, (-n, region COLLATE "C")) AS canonical,
                  count(*) AS n_spellings FROM raw GROUP BY norm),

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hitparade.operators import approx, metrics
+from hitparade.operators import approx, metrics, variants
 from hitparade.operators.history import with_day
 from hitparade.plans.cleaned import clean_entries
 from hitparade.plans.sqlparts import with_clean
@@ -138,3 +138,37 @@ def approx_top_titles(spark: SparkSession, data_dir: str, share: float = 0.01) -
 
 
 PRO_DASHBOARD_LOAD_SQL = "SELECT * FROM chart_entries"
+
+
+def _norm_sql(col: str) -> str:
+    return (f"trim(regexp_replace(replace(replace(lower(nfc_normalize({col})), 'ς', 'σ'), 'ß', 'ss'), "
+            f"'\\s+', ' ', 'g'))")
+
+
+CANONICAL_DASHBOARD_OVERVIEW_SQL = f"""
+SELECT count(DISTINCT {_norm_sql('title')}) AS songs, count(DISTINCT {_norm_sql('artist')}) AS artists,
+       count(DISTINCT {_norm_sql('region')}) AS regions,
+       CAST(coalesce(sum(streams), 0) AS BIGINT) AS total_streams
+FROM chart_entries
+"""
+
+
+def canonical_dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline tiles with spelling variants (case, spacing, Unicode form) counted once.
+
+    Titles, artist strings and market names become (kind, value) rows that
+    are reduced to distinct values (combined map-side), so the Python normal
+    form runs once per value; the distinct normal forms are counted per
+    kind. The stream total is an exact scalar aggregate.
+    """
+    entries = chart_entries(spark, data_dir)
+    kinds = (("songs", "title"), ("artists", "artist"), ("regions", "region"))
+    values = (entries.select(F.explode(F.array(*[
+                  F.struct(F.lit(k).alias("kind"), F.col(c).alias("value")) for k, c in kinds]))
+                  .alias("v"))
+              .select("v.*").where(F.col("value").isNotNull()).distinct())
+    counts = (values.select("kind", variants.normal_form_udf(F.col("value")).alias("norm"))
+              .groupBy().pivot("kind", [k for k, _ in kinds]).agg(F.count_distinct("norm")))
+    streams = entries.agg(metrics.total("streams")).scalar()
+    return counts.select(*[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k) for k, _ in kinds],
+                         streams.alias("total_streams"))

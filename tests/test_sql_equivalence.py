@@ -14,6 +14,7 @@ CASES = [
     (dashboard.dashboard_overview, dashboard.DASHBOARD_OVERVIEW_SQL),
     (dashboard.region_overview, dashboard.REGION_OVERVIEW_SQL),
     (dashboard.daily_overview, dashboard.DAILY_OVERVIEW_SQL),
+    (dashboard.canonical_dashboard_overview, dashboard.CANONICAL_DASHBOARD_OVERVIEW_SQL),
     (dashboard.dashboard_cache_refresh, dashboard.DASHBOARD_CACHE_REFRESH_SQL),
     (dashboard.approx_top_titles, dashboard.APPROX_TOP_TITLES_SQL),
     (dashboard.pro_dashboard_load, dashboard.PRO_DASHBOARD_LOAD_SQL),
