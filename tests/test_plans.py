@@ -11,8 +11,9 @@ def test_filter_and_columns_reach_the_scan(spark, sf01):
     text = plan(exploration.streams_above_threshold(spark, sf01))
     assert "GreaterThan(streams,2000000)" in text
     text = plan(dashboard.dashboard_overview(spark, sf01))
-    assert "ReadSchema: struct<region:string,title:string,artist:string,streams:bigint>" in text or \
-        "entry_id" not in text.split("ReadSchema")[1].split("\n")[0]
+    schema = text.split("ReadSchema: struct<")[1].split(">")[0]
+    assert sorted(f.split(":")[0] for f in schema.split(",")) == [
+        "artist", "region", "streams", "title"]
 
 
 def test_profiles_scan_once(spark, sf01):
@@ -40,3 +41,14 @@ def test_spelling_variants_normalize_distinct_values_only(spark, sf01):
 def test_rolling_mean_has_no_single_partition_window(spark, sf01):
     text = plan(series.series_rolling_mean(spark, sf01))
     assert "SinglePartition" not in text
+
+
+def test_aggregations_run_in_generated_code(spark, sf01):
+    df = dashboard.dashboard_overview(spark, sf01)
+    df.collect()
+    assert "codegen id" in df_formatted(df)
+
+
+def df_formatted(df) -> str:
+    return df._jdf.queryExecution().explainString(
+        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
