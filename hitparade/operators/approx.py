@@ -7,6 +7,10 @@ ship the same small state per task however many rows a group holds.
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
+
 from pyspark.sql import DataFrame, functions as F
 
 from hitparade.operators.history import with_day
@@ -30,14 +34,53 @@ def streams_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
                     F.col("_q")[2].cast("bigint").alias("p99")))
 
 
-def heavy_titles(clean: DataFrame, share: float = 0.01) -> DataFrame:
-    """Titles holding at least ``share`` of all titled rows, with their row counts.
+def _reduce_counters(counts: dict, k: int) -> dict:
+    """Misra-Gries reduction: keep at most k counters by subtracting the (k+1)-th largest."""
+    if len(counts) <= k:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[k]
+    return {v: c - cut for v, c in counts.items() if c > cut}
+
+
+def _summaries(column: str, k: int):
+    """Per-task Misra-Gries summary of ``column``: at most k (value, counter) rows."""
+    def summarize(batches):
+        counts: dict = {}
+        for pdf in batches:
+            for value, c in pdf[column].value_counts().items():
+                counts[value] = counts.get(value, 0) + int(c)
+            if len(counts) > 64 * k:
+                counts = _reduce_counters(counts, k)
+        counts = _reduce_counters(counts, k)
+        yield pd.DataFrame({column: list(counts), "_n": list(counts.values())},
+                           columns=[column, "_n"])
+    return summarize
 
-    Counts are combined per task before the shuffle (one row per distinct
-    title and task), and the total is a scalar subquery over the same rows, so
-    the reported counts are exact; the threshold test uses the exact total.
+
+def heavy_hitters(df: DataFrame, column: str, share: float = 0.01,
+                  count_name: str = "est_rows") -> DataFrame:
+    """Values holding at least ``share`` of the rows where ``column`` is present, with exact counts.
+
+    Each task reduces its values to a Misra-Gries summary of k = ceil(2/share)
+    counters, which undercounts any value by at most the task's rows/(k+1).
+    Merged, the summaries undercount by at most N/(k+1), so every value with
+    share*N rows keeps an estimate of at least share*N - N/(k+1) and becomes
+    a candidate; there are at most 2/share candidates, a proven bound, so
+    they are broadcast and counted exactly. Only the summaries (k rows per
+    task) are shuffled, however many distinct values the column holds.
     """
-    titled = clean.where(F.col("title").isNotNull())
-    counts = titled.groupBy("title").agg(F.count("*").alias("est_rows"))
-    total = titled.agg(F.count("*")).scalar()
-    return counts.where(F.col("est_rows") >= F.lit(share) * total).select("title", "est_rows")
+    k = math.ceil(2 / share)
+    present = df.where(F.col(column).isNotNull()).select(column)
+    schema = f"{column} {present.schema[column].dataType.simpleString()}, _n bigint"
+    merged = (present.mapInPandas(_summaries(column, k), schema)
+              .groupBy(column).agg(F.sum("_n").alias("_est")))
+    total = present.agg(F.count("*")).scalar()
+    candidates = merged.where(F.col("_est") >= F.lit(share) * total - total / F.lit(k + 1))
+    exact = (present.join(F.broadcast(candidates.select(column)), column, "left_semi")
+             .groupBy(column).agg(F.count("*").alias(count_name)))
+    return exact.where(F.col(count_name) >= F.lit(share) * total)
+
+
+def heavy_titles(clean: DataFrame, share: float = 0.01) -> DataFrame:
+    """Titles holding at least ``share`` of all titled rows, with their exact row counts."""
+    return heavy_hitters(clean, "title", share).select("title", "est_rows")

@@ -3,6 +3,7 @@
 import math
 
 import pandas as pd
+import pytest
 
 
 from hitparade.plans import dashboard
@@ -54,3 +55,25 @@ def test_approx_quantiles_positions(spark, sf01):
             hi = max(i for i, x in enumerate(s) if x == v) + 1
             target = math.ceil(q * n)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+@pytest.mark.parametrize("share", [0.002, 0.005, 0.01])
+def test_heavy_titles_equal_exact_counts(spark, sf01, share):
+    from hitparade.operators.approx import heavy_titles
+    from hitparade.operators.history import clean_history
+    clean = clean_history(spark.read.parquet(f"{sf01}/chart_entries.parquet"))
+    got = {r["title"]: r["est_rows"] for r in heavy_titles(clean, share).collect()}
+    exact = duck(sf01, with_clean(
+        f"SELECT title, count(*) AS n FROM clean WHERE title IS NOT NULL GROUP BY title "
+        f"HAVING count(*) >= {share} * (SELECT count(*) FROM clean WHERE title IS NOT NULL)"))
+    assert got == dict(zip(exact["title"], exact["n"]))
+
+
+def test_heavy_hitters_on_a_skewed_column(spark):
+    from hitparade.operators.approx import heavy_hitters
+    # made-up values: one value holds a third of the rows, a few are warm, most are rare
+    rows = [("hot",)] * 3000 + [(f"warm{i}",) for i in range(5) for _ in range(200)] + \
+        [(f"rare{i}",) for i in range(5000)] + [(None,)] * 50
+    df = spark.createDataFrame(rows, "v string").repartition(7)
+    got = {r["v"]: r["est_rows"] for r in heavy_hitters(df, "v", 0.02).collect()}
+    assert got == {"hot": 3000, **{f"warm{i}": 200 for i in range(5)}}
