@@ -50,6 +50,13 @@ def with_event_time(stream: DataFrame) -> DataFrame:
     return stream.withColumn("_event_time", F.col("loaded_at").cast("timestamp"))
 
 
+def compact_now(batch_id: int, every: int, *tables: OnceTable) -> None:
+    """Compact the state tables after every ``every`` committed batches."""
+    if every and (batch_id + 1) % every == 0:
+        for table in tables:
+            table.compact()
+
+
 # --- de-duplication and alerts: Spark's own state and exactly-once file sink ------------
 
 def entry_dedup(spark: SparkSession, source: str, root: str, max_files: int | None = None,
@@ -92,7 +99,7 @@ def _latest(table: OnceTable) -> DataFrame:
 
 
 def live_overview(spark: SparkSession, source: str, root: str,
-                  max_files: int | None = None) -> DataFrame:
+                  max_files: int | None = None, compact_every: int = 50) -> DataFrame:
     """Publish songs, artists, regions and total streams over all rows seen, after each batch.
 
     The distinct values seen so far form an append-once table (one row per
@@ -121,6 +128,7 @@ def live_overview(spark: SparkSession, source: str, root: str,
                base["total_streams"] + streams)
         tiles.add(spark.createDataFrame([row], TILES_SCHEMA), batch_id)
         log.commit(batch_id)
+        compact_now(batch_id, compact_every, seen, tiles)
 
     _run(read_stream(spark, source, ENTRY_SCHEMA, max_files), root, handle)
     return _latest(tiles).drop("batch_id")
@@ -133,7 +141,8 @@ REGION_DAY_SCHEMA = ("batch_id bigint, region string, day date, total_streams bi
 
 
 def daily_region_streams(spark: SparkSession, source: str, root: str,
-                         max_files: int | None = None, allowance_days: int = 8) -> DataFrame:
+                         max_files: int | None = None, allowance_days: int = 8,
+                         compact_every: int = 50) -> DataFrame:
     """Daily top-chart streams per region, counting rows loaded before day + ``allowance_days``.
 
     Entries are de-duplicated against an append-once table partitioned by
@@ -181,6 +190,7 @@ def daily_region_streams(spark: SparkSession, source: str, root: str,
                                   <= F.lit(newest)))
             final.add(due, batch_id)
         log.commit(batch_id)
+        compact_now(batch_id, compact_every, entries, deltas, late, final)
 
     _run(read_stream(spark, source, ENTRY_SCHEMA, max_files), root, handle)
     return totals()
@@ -192,7 +202,7 @@ LOAD_RATE_SCHEMA = "batch_id bigint, window_start timestamp_ntz, n_rows bigint,
 
 
 def load_rate(spark: SparkSession, source: str, root: str,
-              max_files: int | None = None) -> DataFrame:
+              max_files: int | None = None, compact_every: int = 50) -> DataFrame:
     """Rows, distinct entries and distinct files loaded per clock hour of ``loaded_at``.
 
     Rows count in their own hour whenever they arrive: per-hour distinct
@@ -223,6 +233,7 @@ def load_rate(spark: SparkSession, source: str, root: str,
                  .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         deltas.add(delta, batch_id)
         log.commit(batch_id)
+        compact_now(batch_id, compact_every, hour_entries, hour_files, deltas)
 
     _run(read_stream(spark, source, ENTRY_SCHEMA, max_files), root, handle)
     return (deltas.read().groupBy("window_start")
@@ -232,7 +243,7 @@ def load_rate(spark: SparkSession, source: str, root: str,
 # --- CSV line ingest ---------------------------------------------------------------------
 
 def chart_ingest(spark: SparkSession, source: str, root: str,
-                 max_files: int | None = None) -> DataFrame:
+                 max_files: int | None = None, compact_every: int = 50) -> DataFrame:
     """Parse chart CSV lines as they arrive, holding data lines until their header is known.
 
     Headers, waiting lines, typed rows and quarantined lines are append-once
@@ -270,6 +281,7 @@ def chart_ingest(spark: SparkSession, source: str, root: str,
         rows.add(cl.good_rows(parsed).withColumn("bucket", bucket), batch_id)
         bad.add(cl.quarantined(parsed).withColumn("bucket", bucket), batch_id)
         log.commit(batch_id)
+        compact_now(batch_id, compact_every, hdrs, waiting, rows, bad)
 
     _run(read_stream(spark, source, LINE_SCHEMA, max_files), root, handle)
     return rows.read().select(*cl.LOADED_COLUMNS)
@@ -291,7 +303,7 @@ def by_date(df: DataFrame) -> DataFrame:
 
 
 def corrections_merge(spark: SparkSession, entries: DataFrame, source: str, root: str,
-                      max_files: int | None = None) -> DataFrame:
+                      max_files: int | None = None, compact_every: int = 50) -> DataFrame:
     """Apply corrections to a chart table as they stream in, in any order.
 
     The table is partitioned by ``chart_date``; a batch rewrites only the
@@ -332,6 +344,7 @@ def corrections_merge(spark: SparkSession, entries: DataFrame, source: str, root
          .partitionBy("chart_date").parquet(table_path))
         winners.add(effective, batch_id)
         log.commit(batch_id)
+        compact_now(batch_id, compact_every, winners)
 
     _run(read_stream(spark, source, CORRECTION_SCHEMA, max_files), root, handle)
     return table()

@@ -51,14 +51,47 @@ class OnceTable:
         self.part = part
         self.schema = schema
 
+    def _compaction(self) -> tuple[int, str] | None:
+        """The newest finished compaction: (last batch it covers, its folder)."""
+        fs, hpath, _ = filesystem(self.spark, f"{self.root}/_compacted")
+        if not fs.exists(hpath):
+            return None
+        names = sorted(st.getPath().getName() for st in fs.listStatus(hpath))
+        if not names:
+            return None
+        upto = int(names[-1])
+        return upto, f"{self.root}/batch={upto:012d}-compact"
+
     def _folders(self) -> list[str]:
         done = set(self.log.committed())
-        out = []
+        compacted = self._compaction()
+        upto, out = (compacted[0], [compacted[1]]) if compacted else (-1, [])
         for name in list_dirs(self.spark, self.root):
-            if name.startswith("batch=") and int(name[6:].split("-")[0]) in done:
-                out.append(f"{self.root}/{name}")
+            if name.startswith("batch=") and not name.endswith("-compact"):
+                batch = int(name[6:].split("-")[0])
+                if batch in done and batch > upto:
+                    out.append(f"{self.root}/{name}")
         return out
 
+    def compact(self) -> None:
+        """Merge every committed batch folder into one folder; readers switch to it.
+
+        The merged folder is published by a marker written after it is
+        complete, so a stop in between leaves the old folders in use. Old
+        folders are left in place.
+        """
+        done = self.log.committed()
+        if not done:
+            return
+        upto = done[-1]
+        current = self._compaction()
+        if current and current[0] >= upto:
+            return
+        folder = f"{self.root}/batch={upto:012d}-compact"
+        if not exists(self.spark, f"{folder}/_SUCCESS"):
+            self.read().write.mode("overwrite").partitionBy(self.part).parquet(folder)
+        write_text(self.spark, f"{self.root}/_compacted/{upto:012d}", folder)
+
     def columns(self) -> list[str]:
         return [c.strip().split(" ")[0] for c in self.schema.split(",")]
 

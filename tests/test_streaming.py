@@ -99,3 +99,13 @@ def test_corrections_in_any_order(spark, sf001, scratch_dir):
     entries = spark.read.parquet(f"{sf001}/chart_entries.parquet")
     got = jobs.corrections_merge(spark, entries, src, f"{scratch_dir}/state", max_files=1)
     assert_same(got.toPandas(), duck(sf001, history.CHART_CORRECTIONS_MERGE_SQL))
+
+
+def test_compacted_state_gives_the_same_results(spark, sf001, entries, scratch_dir):
+    parts = land(entries, f"{scratch_dir}/slices", 5, [F.col("entry_id") % 5, "entry_id"])
+    src = landing(spark, parts, f"{scratch_dir}/in", 5)
+    got = jobs.daily_region_streams(spark, src, f"{scratch_dir}/state", max_files=1,
+                                    compact_every=2)
+    assert_same(got.toPandas(), duck(sf001, streams.STREAMING_DAILY_REGION_STREAMS_SQL))
+    tiles = jobs.live_overview(spark, src, f"{scratch_dir}/tiles", max_files=1, compact_every=2)
+    assert_same(tiles.toPandas(), duck(sf001, streams.STREAMING_OVERVIEW_SQL))
