@@ -104,3 +104,21 @@ def test_cluster_conf_sizes_partitions():
     conf = cluster_conf(100 * (1 << 40), cores=4000)
     assert int(conf["spark.sql.shuffle.partitions"]) == 409_600
     assert cluster_conf(1 << 20, cores=8)["spark.sql.shuffle.partitions"] == "16"
+
+
+def test_materialized_table_follows_its_source(spark, sf001, scratch_dir):
+    from hitparade.sources.materialized import fingerprint, materialize
+    source = f"{scratch_dir}/source"
+    entries = spark.read.parquet(f"{sf001}/chart_entries.parquet")
+    entries.limit(100).write.parquet(source)
+
+    def build():
+        return spark.read.parquet(source).select("entry_id")
+
+    first = materialize(spark, "ids", [source], build).count()
+    again = materialize(spark, "ids", [source], build).count()
+    before = fingerprint(spark, [source])
+    entries.limit(50).write.mode("append").parquet(source)
+    assert fingerprint(spark, [source]) != before
+    after = materialize(spark, "ids", [source], build).count()
+    assert (first, again, after) == (100, 100, 150)
