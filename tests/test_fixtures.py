@@ -132,3 +132,13 @@ def test_long_form_keeps_missing_values(series):
     long = ops.to_long(series, "pos", ["x", "y"])
     assert long.count() == 40
     assert long.where(F.col("value").isNull()).count() == 1
+
+
+def test_read_csv_with_schema_and_quoted_newlines(spark, tmp_path):
+    # made-up rows: a title holding a newline inside quotes, and a missing-value token
+    path = tmp_path / "multi.csv"
+    path.write_text('title,streams\n"Line one\nline two",5\nNA,7\n')
+    df = read_csv(spark, str(path), schema="title string, streams bigint", multi_line=True)
+    rows = sorted(((r["title"] or ""), r["streams"]) for r in df.collect())
+    assert rows == [("", 7), ("Line one\nline two", 5)]
+    assert dict(df.dtypes) == {"title": "string", "streams": "bigint"}
