@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hitparade.llm.columns import let
 
 # Positions read (1) and skipped (0) by each mask.
-MASKS = ("1110111", "11010111")
+MASKS = ("1110111", "11010111", "110010111")
 
 # Points an aligned stretch needs: ten equal words, or more with some replaced.
 LEAST_SCORE = 10

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitparade.llm import decontamination, quality_rules, set_join
+from hitparade.llm import context_tree, decontamination, language, main_text, packing, passages, quality_rules, set_join, token_blocks
 from hitparade.llm.storage import stored
+from hitparade.llm.tokens import tokenizer_json
+from hitparade.session import new_folder
 from hitparade.sources.tables import read_table
 
 
+def fold(parts: int) -> Column:
+    """A document's fold from 0 to ``parts - 1``, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a passage of the benchmark, with the item and the length of the overlap."""
     return decontamination.contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -27,3 +34,45 @@ def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality_rules.judged(measured, quality_rules.fit_measured(measured))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *(F.col("measures")[n].alias(n) for n in names), "base_failed", "kept", "posterior")
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids as compressed blocks, and read back where each document lies and its checksum."""
+    path = new_folder(spark, "tokens")
+    token_blocks.write_tokens(read_table(spark, data_dir, "documents"), path, tokenizer_json(None, "word_bpe_49k.json"), end_id=2)
+    return token_blocks.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, and its checksum."""
+    pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), tokenizer_json(None, "byte_bpe_50k.json"), end_id=0)
+    digests = stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
+    return packing.placed(digests).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from three of four folds of the labelled documents."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language.fit(language.labelled_texts(docs.filter(fold(4) != 2)))
+    return language.predicted(docs, model, [F.col("doc_id"), (fold(4) == 2).alias("held_out")])
+
+
+def passage_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, learned from four of five folds of the labels."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = passages.fit(*passages.labelled_bags(docs, labels.filter(fold(5) != 0), "quality"))
+    scores = passages.scored(docs, model, [F.col("doc_id"), (fold(5) == 0).alias("held_out")])
+    return scores.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's probability under a model of six of seven folds of the documents, beside a word-count baseline."""
+    scores = context_tree.text_scores(read_table(spark, data_dir, "documents"), fold(7) != 2)
+    return scores.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, data_dir, "pages")
+    costs = main_text.tag_costs(main_text.labelled_pages(pages))
+    return main_text.main_texts(pages, costs, [F.col("page_id"), F.col("url")])
