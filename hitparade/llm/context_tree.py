@@ -27,7 +27,7 @@ from hitparade.llm.storage import stored
 from hitparade.llm.wordhash import word_hashes
 
 DEPTH = 5
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 _CHUNK_BYTES = 1 << 20
 _END = np.uint64(1)  # the word that ends every text
 _HALF = math.log(0.5)
@@ -75,6 +75,11 @@ def tally(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray,
     return found, np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
 
 
+def steps(keys: np.ndarray) -> bytes:
+    """Keys in order as differences, which compress well."""
+    return np.diff(keys, prepend=keys.dtype.type(0)).tobytes()
+
+
 def owner(keys: np.ndarray, words: bool, owners: int) -> np.ndarray:
     """The task that owns a word, or a byte run by its two latest bytes of context."""
     if words:
@@ -93,6 +98,9 @@ def needs(table: pa.Table) -> dict[str, tuple[np.ndarray, np.ndarray]]:
             k, n = tally([k], [n])
             found[kind][0].append(k)
             found[kind][1].append(n)
+            if len(found[kind][0]) == 6:  # merge early: most keys repeat
+                k, n = tally(*found[kind])
+                found[kind] = ([k], [n])
     return {kind: tally(*v) for kind, v in found.items()}
 
 
@@ -189,7 +197,7 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
             row = {"block": table.column("block")[0].as_py(), "owner": one}
             for kind, (keys, counts) in found.items():
                 mine = to[kind] == one
-                row |= {kind: keys[mine].astype("<i8" if kind == "runs" else "<u8").tobytes(), f"{kind}_n": counts[mine].astype("<i8").tobytes()}
+                row |= {kind: steps(keys[mine]), f"{kind}_n": counts[mine].astype("<i8").tobytes()}
             rows.append(row)
         return pa.Table.from_pylist(rows, pa.schema([("block", pa.int32()), ("owner", pa.int32()), *(
             (c, pa.binary()) for c in ("runs", "runs_n", "words", "words_n"))]))
@@ -200,8 +208,11 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
     def arrays(table: pa.Table, name: str, kind: str) -> list[np.ndarray]:
         return [np.frombuffer(v, kind) for v in table.column(name).to_pylist()]
 
+    def keys_of(table: pa.Table, name: str, kind: str) -> list[np.ndarray]:
+        return [np.cumsum(x, dtype=x.dtype) for x in arrays(table, name, kind)]
+
     def latest(table: pa.Table) -> pa.Table:
-        keys, counts = tally(arrays(table, "runs", "<i8"), arrays(table, "runs_n", "<i8"))
+        keys, counts = tally(keys_of(table, "runs", "<i8"), arrays(table, "runs_n", "<i8"))
         level = tree(keys, counts)[-1]
         at, up = np.unique(level["ids"] >> 16 << 8 | level["ids"] & 255, return_inverse=True)
         return pa.table({"at": at, **{c: np.bincount(up, level[c], len(at)) for c in ("zeros", "ones", "log")}})
@@ -213,7 +224,7 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
     def answer(table: pa.Table) -> pa.Table:
         out, known = {"block": table.column("block"), "owner": table.column("owner")}, {}
         for kind, form in (("runs", "<i8"), ("words", "<u8")):
-            asked_for = arrays(table, kind, form)
+            asked_for = keys_of(table, kind, form)
             keys, counts = tally(asked_for, arrays(table, f"{kind}_n", "<i8"))
             values = predictions(keys, counts, top) if kind == "runs" else counts
             known[kind] = counts
