@@ -27,7 +27,7 @@ from hitparade.llm.storage import stored
 from hitparade.llm.wordhash import word_hashes
 
 DEPTH = 5
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 _CHUNK_BYTES = 1 << 20
 _END = np.uint64(1)  # the word that ends every text
 _HALF = math.log(0.5)
