@@ -10,17 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-FIELD = r'"(?:[^"]|"")*"|(?:[^,"][^,]*)?'
-WELL_FORMED = rf"^(?:{FIELD})(?:,(?:{FIELD}))*$"
-SPLIT = rf"(?:^|,)({FIELD})"
+FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?:[^,"][^,]*+)?+'
+WELL_FORMED = rf"\A(?:,(?:{FIELD}))++\z"
+SPLIT = rf",({FIELD})"
 
-INTEGER = r"^[+-]?[0-9]+$"
-DOUBLE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^(?i)[+-]?(inf|infinity)$"
-BOOLEAN = r"^(?i)(true|false)$"
+INTEGER = r"\A[+-]?[0-9]+\z"
+DOUBLE = r"\A[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity))\z"
+BOOLEAN = r"\A(?i:true|false)\z"
+
+
+def _led(line: Column) -> Column:
+    """The line with a comma in front, so that every field follows one."""
+    return F.concat(F.lit(","), line)
 
 
 def quotes_closed(line: Column) -> Column:
-    return line.rlike(WELL_FORMED)
+    return _led(line).rlike(WELL_FORMED)
 
 
 def unquote(field: Column) -> Column:
@@ -31,4 +36,4 @@ def unquote(field: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Array of the line's field texts (only meaningful when ``quotes_closed``)."""
-    return F.transform(F.regexp_extract_all(line, F.lit(SPLIT), 1), unquote)
+    return F.transform(F.regexp_extract_all(_led(line), F.lit(SPLIT), 1), unquote)

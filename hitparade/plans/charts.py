@@ -441,27 +441,23 @@ def chart_day_table(spark: SparkSession, data_dir: str, region: str | None = Non
                     chart: str = "top", day: dt.date | str | None = None) -> DataFrame:
     """One chart as the dashboard shows it, in rank order (null ranks last).
 
-    Without ``region`` and ``day`` it shows the chart of that kind whose day is
-    the latest in the history, for the market with the most rows that day
-    (ties to the smallest name); the choice is a one-row table joined to the
+    What is not given is chosen among the rows that fit what is: the latest
+    day, and the market with the most rows that day (ties to the smallest name); the choice is a one-row table joined to the
     history, so nothing is collected.
     """
     rows = with_day(_clean(spark, data_dir).where(F.col("chart") == F.lit(chart)))
+    if region is not None:
+        rows = rows.where(F.col("region") == F.lit(region))
+    if day is not None:
+        rows = rows.where(F.col("day") == F.lit(day).cast("date"))
     if region is None or day is None:
         per_market = (rows.where(F.col("region").isNotNull()).groupBy("day", "region")
                       .agg(F.count("*").alias("n")))
         pick = per_market.agg(F.min(F.struct((-F.unix_date("day")).alias("d"),
                                              (-F.col("n")).alias("k"), "region", "day")).alias("p"))
         pick = pick.select(F.col("p.day").alias("_day"), F.col("p.region").alias("_region"))
-        if region is not None:
-            pick = pick.withColumn("_region", F.lit(region))
-        if day is not None:
-            pick = pick.withColumn("_day", F.lit(day).cast("date"))
         rows = rows.join(F.broadcast(pick), (F.col("day") == F.col("_day"))
                          & (F.col("region") == F.col("_region")), "left_semi")
-    else:
-        rows = rows.where((F.col("region") == F.lit(region))
-                          & (F.col("day") == F.lit(day).cast("date")))
     table = rows.select("rank", "title", "artist", "track_url", "trend", "streams", "entry_id")
     numbered = number_rows(table, [], [F.col("rank").asc_nulls_last(), F.col("entry_id").asc()])
     return numbered.select("position", "rank", "title", "artist", "track_url", "trend",

@@ -10,13 +10,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hitparade.functions.csvfields import BOOLEAN, DOUBLE, INTEGER, SPLIT, WELL_FORMED
+from hitparade.functions.csvfields import BOOLEAN, DOUBLE, INTEGER
 from hitparade.functions.missing import MISSING_TOKENS
 from hitparade.operators.ordering import top_k
 from hitparade.session import new_folder
-from hitparade.sources import chart_lines as cl
+from hitparade.sources import chart_lines as cl, export_files
 from hitparade.sources.sinks import exists, list_dirs, write_parquet, write_text
-from hitparade.sources.tables import chart_files, chart_lines
+from hitparade.sources.tables import chart_exports, chart_files, chart_lines
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 
@@ -25,6 +25,10 @@ def _tok(expr: str) -> str:
     return f"CASE WHEN {expr} IN ({_TOKENS}) THEN NULL ELSE {expr} END"
 
 
+# A field in the reference statement's own terms: quoted text, or text without comma and first quote.
+_SQL_FIELD = '"(?:[^"]|"")*"|(?:[^,"][^,]*)?'
+_NAMES = "['title', 'rank', 'date', 'artist', 'url', 'region', 'chart', 'trend', 'streams']"
+
 _UNQUOTE = ("lambda f: CASE WHEN starts_with(f, '\"') "
             "THEN replace(substring(f, 2, length(f) - 2), '\"\"', '\"') ELSE f END")
 
@@ -32,14 +36,14 @@ _UNQUOTE = ("lambda f: CASE WHEN starts_with(f, '\"') "
 # the quarantine reason (NULL for a good line).
 PARSED_LINES_SQL = f"""
 WITH l AS (SELECT DISTINCT file_id, line_no, line FROM chart_lines),
-h AS (SELECT file_id, list_transform(regexp_extract_all(line, '{SPLIT}', 1), {_UNQUOTE}) AS hdr
+h AS (SELECT file_id, list_transform(regexp_extract_all(',' || line, ',({_SQL_FIELD})', 1), {_UNQUOTE}) AS hdr
       FROM l WHERE line_no = 1),
 d AS (SELECT l.file_id, l.line_no, l.line, h.hdr,
-             regexp_full_match(l.line, '{WELL_FORMED}') AS closed
+             regexp_full_match(',' || l.line, '(?:,(?:{_SQL_FIELD}))+') AS closed
       FROM l JOIN h ON l.file_id = h.file_id WHERE l.line_no > 1 AND l.line <> ''),
-s AS (SELECT *, CASE WHEN closed THEN list_transform(regexp_extract_all(line, '{SPLIT}', 1),
+s AS (SELECT *, CASE WHEN closed THEN list_transform(regexp_extract_all(',' || line, ',({_SQL_FIELD})', 1),
                                                      {_UNQUOTE}) END AS flds FROM d),
-v AS (SELECT file_id, line_no, line, closed, len(flds) AS n,
+v AS (SELECT file_id, line_no, line, closed, len(flds) AS n, list_has_all(hdr, {_NAMES}) AS named,
              {_tok("flds[list_position(hdr, 'title')]")} AS title,
              {_tok("flds[list_position(hdr, 'rank')]")} AS rank,
              {_tok("flds[list_position(hdr, 'date')]")} AS chart_date,
@@ -50,7 +54,7 @@ v AS (SELECT file_id, line_no, line, closed, len(flds) AS n,
              {_tok("flds[list_position(hdr, 'trend')]")} AS trend,
              {_tok("flds[list_position(hdr, 'streams')]")} AS streams
       FROM s)
-SELECT *, CASE WHEN NOT closed THEN 'unclosed_quote' WHEN n <> 9 THEN 'field_count'
+SELECT *, CASE WHEN NOT named THEN 'bad_header' WHEN NOT closed THEN 'unclosed_quote' WHEN n <> 9 THEN 'field_count'
    WHEN NOT ((rank IS NULL OR (regexp_full_match(rank, '{INTEGER}') AND TRY_CAST(rank AS INTEGER) IS NOT NULL))
          AND (streams IS NULL OR (regexp_full_match(streams, '{INTEGER}') AND TRY_CAST(streams AS BIGINT) IS NOT NULL)))
    THEN 'bad_integer' END AS reason
@@ -305,3 +309,18 @@ def chart_csv_incremental_load(spark: SparkSession, data_dir: str,
     loader = IncrementalLoad(spark, state_root or new_folder(spark, "chart_csv_incremental"))
     loader.run(chart_files(spark, data_dir), chart_lines(spark, data_dir))
     return loader.rows()
+
+
+def chart_csv_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported chart files as typed records, from files written and read back.
+
+    Beside the records the run's folder gets two reports: ``types`` (what each
+    column's values would be read as) and ``rejected`` (files left out, and why).
+    """
+    root = new_folder(spark, "chart_csv_file_scan")
+    export_files.write_files(chart_exports(spark, data_dir), f"{root}/files")
+    export_files.read_files(spark, f"{root}/files").write.parquet(f"{root}/records")
+    rows = spark.read.parquet(f"{root}/records")
+    export_files.column_types(rows).write.parquet(f"{root}/types")
+    rows.where("rejected is not null").select("export_id", "rejected").write.parquet(f"{root}/rejected")
+    return export_files.typed(rows)

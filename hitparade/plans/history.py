@@ -76,9 +76,8 @@ WHERE delay_hours > 72
 def late_entry_report(spark: SparkSession, data_dir: str, max_hours: int = 72) -> DataFrame:
     """Rows loaded more than ``max_hours`` whole hours after their chart day began."""
     rows = history.with_day(history.one_row_per_entry(chart_entries(spark, data_dir)))
-    seconds = (F.unix_micros(F.col("loaded_at").cast("timestamp"))
-               - F.unix_micros(F.col("day").cast("timestamp"))) / F.lit(1_000_000)
-    return (rows.withColumn("delay_hours", F.floor(seconds / 3600).cast("bigint"))
+    delay = F.expr("CAST(CAST(loaded_at - CAST(day AS TIMESTAMP_NTZ) AS INTERVAL HOUR) AS BIGINT)")
+    return (rows.withColumn("delay_hours", delay)
             .where(F.col("delay_hours") > max_hours)
             .select("entry_id", "region", "chart", "day", "loaded_at", "delay_hours"))
 

@@ -8,6 +8,7 @@ when small) followed by column expressions: no Python runs per line.
 
 A data line is quarantined, with the first reason that applies, when
 
+* ``bad_header``: its file's header lacks one of the nine names;
 * ``unclosed_quote``: a quoted field never closes;
 * ``field_count``: it does not have nine fields;
 * ``bad_integer``: rank or streams, after nulling missing-value tokens, is
@@ -54,7 +55,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 def field(name: str) -> Column:
     """The value of header ``name`` on a split line, tokens nulled."""
     pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
-    return null_tokens(F.try_element_at(F.col("_fields"), pos))
+    return null_tokens(F.try_element_at(F.col("_fields"), F.nullif(pos, F.lit(0))))
 
 
 def integer_ok(text: Column, cast_type: str) -> Column:
@@ -78,10 +79,11 @@ def parse_with_headers(data: DataFrame, file_headers: DataFrame) -> DataFrame:
               .withColumn("_closed", quotes_closed(F.col("line")))
               .withColumn("_fields", F.when(F.col("_closed"), split_fields(F.col("line")))))
     values = {HEADER_TO_COLUMN[h]: field(h) for h in HEADER_NAMES}
-    parsed = parsed.select("file_id", "line_no", "line", "_closed",
+    named = F.size(F.array_intersect("_header", F.array(*map(F.lit, HEADER_NAMES)))) == N_FIELDS
+    parsed = parsed.select("file_id", "line_no", "line", "_closed", named.alias("_named"),
                            F.size("_fields").alias("_n"),
                            *[v.alias(k) for k, v in values.items()])
-    reason = (F.when(~F.col("_closed"), "unclosed_quote")
+    reason = (F.when(~F.col("_named"), "bad_header").when(~F.col("_closed"), "unclosed_quote")
               .when(F.col("_n") != N_FIELDS, "field_count")
               .when(~(integer_ok(F.col("rank"), "int") & integer_ok(F.col("streams"), "bigint")),
                     "bad_integer"))

@@ -13,7 +13,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import StructType
 
 from hitparade.functions.csvfields import BOOLEAN, DOUBLE, INTEGER
@@ -31,7 +31,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     nulled = raw.select(*[null_tokens(col(c), tokens).alias(c) for c in raw.columns])
     if schema is not None:
         target = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-        return nulled.select(*[col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+        typed = Column.cast if mode == "FAILFAST" else Column.try_cast  # a bad value is null, or stops the read
+        return nulled.select(*[typed(col(f.name), f.dataType).alias(f.name) for f in target.fields])
     return nulled.select(*[col(c).cast(t).alias(c) for c, t in infer_types(nulled).items()])
 
 

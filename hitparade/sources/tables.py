@@ -49,3 +49,7 @@ def chart_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listener_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listener_series")
+
+
+def chart_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "chart_exports")

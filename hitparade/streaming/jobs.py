@@ -45,11 +45,6 @@ def _run(stream: DataFrame, root: str, handler=None, sink_path: str | None = Non
     query.awaitTermination()
 
 
-def with_event_time(stream: DataFrame) -> DataFrame:
-    """Add ``_event_time``: ``loaded_at`` as a zoned timestamp, as watermarks require."""
-    return stream.withColumn("_event_time", F.col("loaded_at").cast("timestamp"))
-
-
 def compact_now(batch_id: int, every: int, *tables: OnceTable) -> None:
     """Compact the state tables after every ``every`` committed batches."""
     if every and (batch_id + 1) % every == 0:
@@ -57,35 +52,47 @@ def compact_now(batch_id: int, every: int, *tables: OnceTable) -> None:
             table.compact()
 
 
-# --- de-duplication and alerts: Spark's own state and exactly-once file sink ------------
+# --- de-duplication and alerts -----------------------------------------------------------
+
+def once_per_entry(spark: SparkSession, stream: DataFrame, root: str, columns: str,
+                   compact_every: int) -> DataFrame:
+    """Write each entry of the stream once, whatever the order and batching of its copies.
+
+    Copies share ``loaded_at``, so a batch is compared only with the rows
+    already written for the load days it holds; no row is ever too late.
+    """
+    log = BatchLog(spark, root)
+    table = OnceTable(spark, f"{root}/rows", log, ["entry_id"], "load_day", f"{columns}, load_day date")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if log.done(batch_id):
+            return
+        table.add(batch.withColumn("load_day", F.to_date("loaded_at")), batch_id)
+        log.commit(batch_id)
+        compact_now(batch_id, compact_every, table)
+
+    _run(stream, root, handle)
+    return table.read().drop("load_day")
+
 
 def entry_dedup(spark: SparkSession, source: str, root: str, max_files: int | None = None,
-                delay: str = "30 days") -> DataFrame:
-    """Pass each entry on once. Copies share ``loaded_at``, so the seen-entry
-    state is kept only until the load-time watermark passes them ``delay``
-    later; state stays bounded by the load volume of that span."""
-    stream = (with_event_time(read_stream(spark, source, ENTRY_SCHEMA, max_files))
-              .withWatermark("_event_time", delay).dropDuplicatesWithinWatermark(["entry_id"])
-              .drop("_event_time"))
-    _run(stream, root, sink_path=f"{root}/entries")
-    return spark.read.schema(StructType.fromDDL(ENTRY_SCHEMA)).parquet(f"{root}/entries")
+                compact_every: int = 50) -> DataFrame:
+    """Pass each entry on once."""
+    stream = read_stream(spark, source, ENTRY_SCHEMA, max_files)
+    return once_per_entry(spark, stream, root, ENTRY_SCHEMA, compact_every)
 
 
-ALERT_COLUMNS = ("entry_id", "chart_date", "region", "rank", "title", "artist", "track_url",
-                 "loaded_at")
+ALERT_SCHEMA = ("entry_id bigint, chart_date string, region string, rank int, title string, artist string, "
+                "track_url string, loaded_at timestamp_ntz")
 
 
 def new_top10_alerts(spark: SparkSession, source: str, root: str, max_files: int | None = None,
-                     delay: str = "30 days") -> DataFrame:
+                     compact_every: int = 50) -> DataFrame:
     """One alert per new entry landing in a top-chart top 10, never two for copies."""
     stream = (read_stream(spark, source, ENTRY_SCHEMA, max_files)
-              .where((F.col("chart") == "top") & (F.col("trend") == "NEW_ENTRY")
-                     & F.col("rank").between(1, 10))
-              .transform(with_event_time)
-              .withWatermark("_event_time", delay).dropDuplicatesWithinWatermark(["entry_id"])
-              .select(*ALERT_COLUMNS))
-    _run(stream, root, sink_path=f"{root}/alerts")
-    return spark.read.parquet(f"{root}/alerts").select(*ALERT_COLUMNS)
+              .where((F.col("chart") == "top") & (F.col("trend") == "NEW_ENTRY") & F.col("rank").between(1, 10))
+              .select("entry_id", "chart_date", "region", "rank", "title", "artist", "track_url", "loaded_at"))
+    return once_per_entry(spark, stream, root, ALERT_SCHEMA, compact_every)
 
 
 # --- live dashboard tiles ----------------------------------------------------------------
@@ -221,8 +228,7 @@ def load_rate(spark: SparkSession, source: str, root: str,
         if log.done(batch_id):
             return
         rows = batch.select("entry_id", "file_id",
-                            F.date_trunc("hour", "loaded_at").cast("timestamp_ntz")
-                            .alias("window_start")).withColumn("hour_day", F.to_date("window_start"))
+                            F.window("loaded_at", "1 hour")["start"].alias("window_start")).withColumn("hour_day", F.to_date("window_start"))
         n_rows = rows.groupBy("window_start").agg(F.count("*").alias("n_rows"))
         new_e = (hour_entries.add(rows.select("window_start", "entry_id", "hour_day"), batch_id)
                  .groupBy("window_start").agg(F.count("*").alias("n_entries")))
