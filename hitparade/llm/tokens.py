@@ -17,7 +17,7 @@ import numpy as np
 
 _CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
-_REMEMBERED = 300_000
+_REMEMBERED = 800_000
 _AT_ONCE = 20_000
 
 
@@ -43,7 +43,7 @@ class ChunkEncoder:
     def _learn(self, new: list[str]) -> None:
         for at in range(0, len(new), _AT_ONCE):
             part = new[at:at + _AT_ONCE]
-            found = [x.ids for x in self.tokenizer.encode_batch(part, add_special_tokens=False)]
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
             self.places.update(zip(part, range(len(self.places), len(self.places) + len(part))))
             sizes = np.fromiter(map(len, found), np.int64, len(found))
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
