@@ -1,10 +1,11 @@
 """Find texts whose sets of word shingles are nearly equal, whatever their number.
 
 Sets of similar size (a *band*) that are similar enough differ in at most k
-shingles. The shingle domain is dealt over groups of partitions such that in
-one group at most ``SPARE`` partitions can differ; every subset that leaves
-out ``SPARE`` partitions of a group gives a signature, so two such sets share
-one for certain. Candidates are then compared exactly.
+shingles. The shingle domain is dealt over 2k + 2 partitions, so such sets
+agree on k + 2 partitions or more. Each set may leave out its k + 1 emptiest
+ones, ordered by content, and still shares one of the others for certain:
+what both agree on has the same place in both orders. The content of each
+partition kept is a signature; candidates are then compared exactly.
 
 Equal sets are one class from the start, and in a bucket of equal signatures
 every set is first compared with one pivot. Only sets that this leaves outside
@@ -27,8 +28,10 @@ from hitparade.llm.components import components
 from hitparade.llm.storage import stored
 from hitparade.llm.wordhash import mix, texts_of, word_hashes
 
-PARTS, SPARE = 2, 1
-PARITY_BITS = 512
+
+# Sketches of sets have a bit per shingle or more, and at least this many; each
+# set also has one folded to this length, for quick comparisons.
+LEAST_BITS = 512
 
 
 def shingles(text: bytes, width: int) -> np.ndarray:
@@ -47,11 +50,11 @@ def shingles(text: bytes, width: int) -> np.ndarray:
 def bands(percent: int, largest: int = 1 << 40) -> tuple[np.ndarray, np.ndarray]:
     """Smallest set size of each band, and the most shingles in which linked sets of a band differ.
 
-    A band spans three times the ratio of sizes that can still link.
+    A band spans twice the ratio (on a log scale) of sizes that can still link.
     """
     lows = [1]
     while lows[-1] < largest:
-        lows.append(int(lows[-1] * (100 / percent) ** 3) + 1)
+        lows.append(int(lows[-1] * (100 / percent) ** 2) + 1)
     lows = np.array(lows)
     return lows, 2 * (lows[1:] - 1) * (100 - percent) // (100 + percent)
 
@@ -65,38 +68,40 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
         k = int(differ[band])
         if not len(found) or not k:  # only equal sets link
             continue
-        groups = k // (SPARE + 1) + 1
-        sums = np.zeros(groups * PARTS, np.uint64)
+        parts = 2 * (k + 1)
         dealt = mix(found + np.uint64(band))
-        np.add.at(sums, (dealt % np.uint64(groups * PARTS)).astype(np.int64), dealt)
-        sums = sums.reshape(groups, PARTS)
-        for number, kept in enumerate(combinations(range(PARTS), PARTS - SPARE)):
-            place = np.arange(groups, dtype=np.uint64) * np.uint64(1 << 20) + np.uint64(band * 64 + number)
-            out.append(mix(mix(sums[:, kept].sum(1, dtype=np.uint64)) + place))
+        part = (dealt % np.uint64(parts)).astype(np.int64)
+        counts, sums = np.bincount(part, minlength=parts), np.zeros(parts, np.uint64)
+        np.add.at(sums, part, dealt)
+        order = np.lexsort((sums, counts))
+        kept = order[k + 1:] if counts[order[k + 1]] else order  # empty partitions are equal: all or none of them
+        out.append(mix(mix(sums[kept]) + kept.astype(np.uint64) * np.uint64(1 << 20) + np.uint64(band)))
     return np.concatenate(out)
 
 
 def described(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: set size, a 128-bit key of the set, its signatures, and a parity sketch."""
+    """Per document: set size, a 128-bit key of the set, its signatures, and two parity sketches."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, others, marks, parities = [], [], [], [], []
+            sizes, keys, others, marks, sketches, folded = [], [], [], [], [], []
             for text in texts_of(batch):
                 found = shingles(text, width)
                 sizes.append(len(found))
                 keys.append(int(found.sum(dtype=np.uint64).view(np.int64)))
                 others.append(int(mix(found).sum(dtype=np.uint64).view(np.int64)))
                 marks.append(signatures(found, percent).view(np.int64))
-                odd = np.bincount((found % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
-                parities.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                bits = max(LEAST_BITS, 1 << len(found).bit_length())
+                odd = np.bincount((found % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+                sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                folded.append(np.bitwise_xor.reduce(sketches[-1].reshape(-1, LEAST_BITS // 64), axis=0))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
                  pa.array(others, pa.int64()), pa.array(marks, pa.list_(pa.int64())),
-                 pa.array(parities, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "key", "key2", "signatures", "parity"])
+                 pa.array(sketches, pa.list_(pa.int64())), pa.array(folded, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "key", "key2", "signatures", "sketch", "folded"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, key long, key2 long, signatures array<long>, parity array<long>")
+        run, "doc_id long, n_shingles long, key long, key2 long, signatures array<long>, sketch array<long>, folded array<long>")
 
 
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -109,13 +114,40 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, found array<long>")
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar enough."""
-    both = (pairs.join(sets.toDF("a", "found_a"), "a").join(sets.toDF("b", "found_b"), "b"))
+def linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` (a written table) whose sets are similar enough."""
+    compared = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
+    sets = shingle_sets(docs.join(compared, "doc_id", "left_semi"), width).dropDuplicates(["doc_id"])
+    both = pairs.join(sets.toDF("a", "found_a"), "a").join(sets.toDF("b", "found_b"), "b")
     common = F.size(F.array_intersect("found_a", "found_b"))
     return both.filter(common * 100 >= (F.size("found_a") + F.size("found_b") - common) * percent).select("a", "b")
 
 
+def close(x: str, y: str, differ: Column, percent: int) -> Column:
+    """False where sizes, or ``differ`` bits between sketches, prove that the sets ``x`` and ``y`` are not similar enough.
+
+    A sketch has a bit per residue class that tells whether the set holds an
+    odd number of shingles there; sets that differ in n shingles differ in at
+    most n of the bits.
+    """
+    a, b = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
+    return (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (differ * (100 + percent) <= (a + b) * (100 - percent))
+
+
+def plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` that their sketches do not rule out."""
+    x, y = F.col("x.sketch"), F.col("y.sketch")
+    length = F.least(F.size(x), F.size(y))
+
+    def fold(sketch: Column) -> Column:  # sets of similar size have sketches of equal or double length
+        halves = F.zip_with(F.slice(sketch, 1, length), F.slice(sketch, length + 1, length), lambda a, b: a.bitwiseXOR(b))
+        return F.when(F.size(sketch) > length, halves).otherwise(sketch)
+
+    differ = F.aggregate(F.zip_with(fold(x), fold(y), lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, bits: n + F.coalesce(bits, F.lit(0)))
+    return (pairs.join(sketches.alias("x"), F.col("a") == F.col("x.doc_id")).join(sketches.alias("y"), F.col("b") == F.col("y.doc_id"))
+            .filter(close("x", "y", differ, percent)).select("a", "b"))
+
+
 def similar_texts(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -127,45 +159,39 @@ def similar_texts(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFra
     """
     sets = stored(described(docs, width, percent), "shingle-sets")
     same = sets.filter("n_shingles > 0").groupBy("key", "key2", "n_shingles").agg(F.min("doc_id").alias("class"))
-    firsts = (sets.join(same.select(F.col("class").alias("doc_id")).distinct(), "doc_id", "left_semi")
-              .select("doc_id", F.explode("signatures").alias("signature")))
-    shared = (firsts.groupBy("signature").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-              .filter("pivot < last").drop("last"))
+    # Lists of ids and of shared signatures are written before they are joined, so that Spark
+    # knows their size and shuffles the far larger other side only where it must.
+    classes = stored(same.select(F.col("class").alias("doc_id")).distinct(), "classes")
+    firsts = sets.join(classes, "doc_id", "left_semi").select("doc_id", F.explode("signatures").alias("signature"))
+    shared = stored(firsts.groupBy("signature").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
+                    .filter("pivot < last").drop("last"), "shared-signatures")
     members = stored(firsts.join(shared, "signature").distinct(), "shingle-buckets")
-    found = stored(shingle_sets(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), width)
-                   .dropDuplicates(["doc_id"]), "shingles")
-    starred = stored(linked(members.filter("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
-                            .distinct(), found, percent), "links")
-    links = starred.union(linked(stragglers(members, components(starred), sets, percent), found, percent))
+    sketches = stored(sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+                      .select("doc_id", "n_shingles", "sketch", "folded").dropDuplicates(["doc_id"]), "sketches")
+    pairs = stored(plausible(members.filter("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
+                             .distinct(), sketches, percent), "pairs")
+    starred = stored(linked(pairs, docs, width, percent), "links")
+    more = stored(plausible(stragglers(members, components(starred), sketches, percent), sketches, percent), "pairs")
+    links = starred.union(linked(more, docs, width, percent))
     reached = components(links).toDF("class", "component")
     return (sets.select("doc_id", "n_shingles", "key", "key2")
             .join(same, ["key", "key2", "n_shingles"], "left").join(reached, "class", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "class", "doc_id").alias("component_id")))
 
 
-def stragglers(members: DataFrame, reached: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` still to compare: sets outside their bucket's main component, with all sets of other components.
-
-    Each set has a bit per residue class that tells whether it holds an odd
-    number of shingles there; sets that differ in n shingles differ in at most
-    n of the bits, so pairs with more differing bits are left out unseen.
-    """
+def stragglers(members: DataFrame, reached: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` still to compare: sets outside their bucket's main component, with all sets of other components."""
     placed = (members.select("signature", "doc_id").join(reached.toDF("doc_id", "component"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     counts = placed.groupBy("signature", "component").count()
     main = (counts.groupBy("signature").agg(F.max(F.struct("count", "component")).alias("m"), F.count(F.lit(1)).alias("n"))
             .filter("n > 1").select("signature", F.col("m.component").alias("main")))
-    rows = stored(placed.join(main, "signature")
-                  .join(sets.select("doc_id", "n_shingles", "parity").dropDuplicates(["doc_id"]), "doc_id"), "stragglers")
+    rows = stored(placed.join(main, "signature").join(sketches.drop("sketch"), "doc_id"), "stragglers")
     x, y = rows.filter("component <> main").alias("x"), rows.alias("y")
-
-    def differ(a: Column, b: Column) -> Column:
-        return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
-
-    size = F.col("x.n_shingles") + F.col("y.n_shingles")
-    close = differ(F.col("x.parity"), F.col("y.parity")) * (100 + percent) <= size * (100 - percent)
+    differ = sum((F.bit_count(F.col("x.folded")[i].bitwiseXOR(F.col("y.folded")[i])) for i in range(LEAST_BITS // 64)), F.lit(0))
     once = (F.col("y.component") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id"))
-    return (x.join(y, (F.col("x.signature") == F.col("y.signature")) & (F.col("x.component") != F.col("y.component")) & once & close)
+    return (x.join(y, (F.col("x.signature") == F.col("y.signature")) & (F.col("x.component") != F.col("y.component")) & once
+                   & close("x", "y", differ, percent))
             .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
 
 

@@ -81,6 +81,29 @@ def test_components_equal_brute_force(docs):
     assert set_join.similar_texts(docs.limit(0), 90, 3).count() == 0
 
 
+@pytest.mark.parametrize("percent,width", [(80, 5), (90, 3)])
+def test_near_copies_equal_a_comparison_of_all_pairs(spark, percent, width):
+    """Edited copies on both sides of the threshold, over a passage that many texts share."""
+    rng, shared = random.Random(7), prose(99, 60)
+    texts = {}
+    for family in range(40):
+        base = (shared + " " + prose(family, rng.randint(6, 200))).split()[0 if family % 2 else 60:]
+        for _ in range(6):
+            edited = list(base)
+            for _ in range(rng.randint(0, 1 + len(base) // 25)):
+                edited[rng.randrange(len(edited))] = rng.choice(WORDS)
+            texts[len(texts)] = " ".join(edited + prose(len(texts), 2).split() * rng.randint(0, 3))
+    sets = {k: {tuple(w[i:i + width]) for i in range(max(1, len(w) - width + 1))} for k, w in ((k, words(t)) for k, t in texts.items())}
+    reach = {k: k for k in sets}
+    for a in sets:
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and reach[a] != reach[b]:
+                low, high = sorted((reach[a], reach[b]))
+                reach = {k: low if v == high else v for k, v in reach.items()}
+    rows = set_join.similar_texts(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), percent, width).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {k: (len(sets[k]), reach[k]) for k in sets}
+
+
 def test_ids_survive_blocks_files_and_packing(spark, docs, scratch_dir):
     rng = np.random.default_rng(1)
     for ids in (np.array([9]), np.where(rng.random(3000) < 0.05, 2 ** 32 - 1, rng.integers(0, 300, 3000))):
