@@ -5,6 +5,8 @@ micro-batch. A restart is a second run over the same state folder after more
 files have landed. The final tables must equal the batch definitions.
 """
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import Window, functions as F
 
@@ -101,6 +103,23 @@ def test_corrections_in_any_order(spark, sf001, scratch_dir):
     assert_same(got.toPandas(), duck(sf001, history.CHART_CORRECTIONS_MERGE_SQL))
 
 
+def test_corrections_that_empty_a_day(spark, scratch_dir):
+    """Deleting a day's only entry leaves no row; days without a date text keep theirs as they were."""
+    def entry(entry_id, day):
+        return {"entry_id": entry_id, "chart_date": day, "region": "Peru", "chart": "top200", "rank": 1}
+
+    def deletion(number, day):
+        return {"correction_id": number, "chart_date": day, "region": "Peru", "chart": "top200", "rank": 1,
+                "action": "delete", "corrected_at": datetime(2021, 1, number)}
+
+    entries = spark.createDataFrame([entry(1, "2020-01-01"), entry(2, "2020-01-02"), entry(3, ""), entry(4, None), entry(5, "x/y")],
+                                    jobs.ENTRY_SCHEMA)
+    fixes = spark.createDataFrame([deletion(1, "2020-01-01"), deletion(2, "x/y")], jobs.CORRECTION_SCHEMA)
+    fixes.write.parquet(f"{scratch_dir}/in")
+    got = jobs.corrections_merge(spark, entries, f"{scratch_dir}/in", f"{scratch_dir}/state")
+    assert {(r.entry_id, r.chart_date) for r in got.collect()} == {(2, "2020-01-02"), (3, ""), (4, None)}
+
+
 def test_compacted_state_gives_the_same_results(spark, sf001, entries, scratch_dir):
     parts = land(entries, f"{scratch_dir}/slices", 5, [F.col("entry_id") % 5, "entry_id"])
     src = landing(spark, parts, f"{scratch_dir}/in", 5)
