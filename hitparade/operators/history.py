@@ -23,13 +23,14 @@ def has_chart_day(df: DataFrame) -> Column:
     return F.col("chart_date").isNotNull() & F.col("region").isNotNull() & F.col("chart").isNotNull()
 
 
-def one_row_per_entry(entries: DataFrame) -> DataFrame:
+def one_row_per_entry(entries: DataFrame, *columns: str) -> DataFrame:
     """Drop stored copies: rows sharing an ``entry_id`` are identical.
 
     Because copies are equal in every column, a whole-row ``distinct`` (a
-    hash aggregate) does it without sorting the table.
+    hash aggregate) does it without sorting the table. A report that needs
+    only some ``columns`` names them, so that no others are read or shuffled.
     """
-    return entries.distinct()
+    return (entries.select("entry_id", *columns) if columns else entries).distinct()
 
 
 def kept_loads(entries: DataFrame) -> DataFrame:
@@ -76,7 +77,8 @@ def with_day(df: DataFrame, name: str = "day") -> DataFrame:
 
 def reloaded_chart_days(entries: DataFrame) -> DataFrame:
     """Chart-days loaded from more than one file, with the load that is kept."""
-    per_file = (one_row_per_entry(entries).where(has_chart_day(entries))
+    rows = one_row_per_entry(entries, *CHART_DAY, "file_id", "loaded_at")
+    per_file = (rows.where(has_chart_day(rows))
                 .groupBy(*CHART_DAY, "file_id")
                 .agg(F.count("*").alias("n_rows"),
                      F.min("loaded_at").alias("first_loaded"),

@@ -75,7 +75,8 @@ WHERE delay_hours > 72
 
 def late_entry_report(spark: SparkSession, data_dir: str, max_hours: int = 72) -> DataFrame:
     """Rows loaded more than ``max_hours`` whole hours after their chart day began."""
-    rows = history.with_day(history.one_row_per_entry(chart_entries(spark, data_dir)))
+    rows = history.with_day(history.one_row_per_entry(
+        chart_entries(spark, data_dir), "chart_date", "region", "chart", "loaded_at"))
     delay = F.expr("CAST(CAST(loaded_at - CAST(day AS TIMESTAMP_NTZ) AS INTERVAL HOUR) AS BIGINT)")
     return (rows.withColumn("delay_hours", delay)
             .where(F.col("delay_hours") > max_hours)
@@ -95,7 +96,7 @@ WHERE chart_date IS NOT NULL AND NOT coalesce(
 
 def bad_chart_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose chart_date is not a valid ISO date, with the day it reads as, if any."""
-    rows = history.one_row_per_entry(chart_entries(spark, data_dir))
+    rows = history.one_row_per_entry(chart_entries(spark, data_dir), "chart_date")
     return (rows.where(F.col("chart_date").isNotNull() & ~is_iso_date(F.col("chart_date")))
             .select("entry_id", "chart_date", dmy_date(F.col("chart_date")).alias("read_as")))
 
