@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from hitparade.functions.csvfields import BOOLEAN, DOUBLE, INTEGER
 from hitparade.functions.missing import MISSING_TOKENS
@@ -195,6 +195,46 @@ def chart_delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
         status.alias("status"), F.coalesce("is_latest", F.lit(False)).alias("is_latest"))
 
 
+CHART_REDELIVERY_CHANGES_SQL = """
+WITH l AS (SELECT DISTINCT file_id, line_no, line FROM chart_lines),
+p AS (SELECT * FROM (SELECT file_id, file_name, lag(file_id) OVER (PARTITION BY file_name ORDER BY delivered_at, file_id) AS prev
+                     FROM chart_files WHERE file_id IN (SELECT file_id FROM l)) WHERE prev IS NOT NULL),
+t AS (SELECT file_id, line, count(*) AS n FROM l GROUP BY file_id, line)
+SELECT file_id, file_name, prev AS previous_file_id,
+       NOT EXISTS (SELECT line_no, line FROM l WHERE l.file_id = p.file_id EXCEPT SELECT line_no, line FROM l WHERE l.file_id = p.prev)
+       AND NOT EXISTS (SELECT line_no, line FROM l WHERE l.file_id = p.prev EXCEPT SELECT line_no, line FROM l WHERE l.file_id = p.file_id)
+         AS identical,
+       CAST((SELECT coalesce(sum(greatest(a.n - coalesce(b.n, 0), 0)), 0) FROM t a LEFT JOIN t b ON b.file_id = p.prev AND a.line = b.line
+             WHERE a.file_id = p.file_id) AS BIGINT) AS added_lines,
+       CAST((SELECT coalesce(sum(greatest(a.n - coalesce(b.n, 0), 0)), 0) FROM t a LEFT JOIN t b ON b.file_id = p.file_id AND a.line = b.line
+             WHERE a.file_id = p.prev) AS BIGINT) AS removed_lines
+FROM p
+"""
+
+
+def chart_redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repeated delivery of a file name against the one before: the same file, or how many lines changed.
+
+    Only lines of repeated deliveries are read as text. A line counts +1 in
+    the new delivery and -1 in the previous one; what is left per text is
+    added or removed, and what is left per line number shows any change.
+    """
+    lines = chart_lines(spark, data_dir)
+    arrived = chart_files(spark, data_dir).join(lines.select("file_id"), "file_id", "left_semi")
+    order = Window.partitionBy("file_name").orderBy("delivered_at", "file_id")
+    again = (arrived.select("file_id", "file_name", F.lag("file_id").over(order).alias("previous_file_id"))
+             .where("previous_file_id IS NOT NULL"))
+    sides = again.select("*", F.explode(F.create_map(F.lit(1), F.col("file_id"), F.lit(-1), F.col("previous_file_id")))
+                         .alias("side", "source"))
+    key = ["file_id", "file_name", "previous_file_id"]
+    per_line = (sides.join(cl.distinct_lines(lines).withColumnRenamed("file_id", "source"), "source")
+                .groupBy(*key, "line", "line_no").agg(F.sum("side").alias("left")))
+    per_text = per_line.groupBy(*key, "line").agg(F.sum("left").alias("left"), F.max(F.abs("left")).alias("moved"))
+    return per_text.groupBy(*key).agg(
+        (F.max("moved") == 0).alias("identical"), F.sum(F.greatest("left", F.lit(0))).alias("added_lines"),
+        F.sum(F.greatest(-F.col("left"), F.lit(0))).alias("removed_lines"))
+
+
 # --- incremental loading -------------------------------------------------------------
 
 CHART_CSV_INCREMENTAL_LOAD_SQL = f"""

@@ -6,7 +6,7 @@ rows and keys).
 
 import pytest
 
-from hitparade.plans import charts, dashboard, delivery, exploration, history, series
+from hitparade.plans import charts, dashboard, delivery, exploration, history, overlap, series
 from tests.conftest import duck
 from tests.rowcompare import assert_same
 
@@ -44,6 +44,10 @@ CASES = [
     (delivery.chart_csv_schema_inference, delivery.CHART_CSV_SCHEMA_INFERENCE_SQL),
     (delivery.chart_delivery_reconciliation, delivery.CHART_DELIVERY_RECONCILIATION_SQL),
     (delivery.chart_csv_incremental_load, delivery.CHART_CSV_INCREMENTAL_LOAD_SQL),
+    (delivery.chart_redelivery_changes, delivery.CHART_REDELIVERY_CHANGES_SQL),
+    (overlap.debut_cohort_retention, overlap.DEBUT_COHORT_RETENTION_SQL),
+    (overlap.market_chart_similarity, overlap.MARKET_CHART_SIMILARITY_SQL),
+    (overlap.artist_collaborations, overlap.ARTIST_COLLABORATIONS_SQL),
     (series.series_rolling_mean, series.SERIES_ROLLING_MEAN_SQL),
     (series.series_long_form, series.SERIES_LONG_FORM_SQL),
     (series.series_missing_counts, series.SERIES_MISSING_COUNTS_SQL),
