@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hitparade.operators import overlap, variants
+from hitparade.operators import overlap, variants, versions
 from hitparade.operators.history import with_day
 from hitparade.plans.cleaned import clean_entries
 from hitparade.plans.sqlparts import with_clean
@@ -78,3 +78,8 @@ GROUP BY a.name, b.name
 def artist_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of artists credited together, with their joint tracks, streams and first chart day."""
     return overlap.collaborations(clean_entries(spark, data_dir))
+
+
+def song_version_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each track with the song it records, so that songs can be counted and ranked as songs."""
+    return versions.song_versions(clean_entries(spark, data_dir))

@@ -6,7 +6,7 @@ rows and keys).
 
 import pytest
 
-from hitparade.plans import charts, dashboard, delivery, exploration, history, overlap, series
+from hitparade.plans import charts, dashboard, delivery, exploration, history, overlap, publishing, series
 from tests.conftest import duck
 from tests.rowcompare import assert_same
 
@@ -44,6 +44,7 @@ CASES = [
     (delivery.chart_csv_schema_inference, delivery.CHART_CSV_SCHEMA_INFERENCE_SQL),
     (delivery.chart_delivery_reconciliation, delivery.CHART_DELIVERY_RECONCILIATION_SQL),
     (delivery.chart_csv_incremental_load, delivery.CHART_CSV_INCREMENTAL_LOAD_SQL),
+    (publishing.chart_history_publish, publishing.CHART_HISTORY_PUBLISH_SQL),
     (delivery.chart_redelivery_changes, delivery.CHART_REDELIVERY_CHANGES_SQL),
     (overlap.debut_cohort_retention, overlap.DEBUT_COHORT_RETENTION_SQL),
     (overlap.market_chart_similarity, overlap.MARKET_CHART_SIMILARITY_SQL),
