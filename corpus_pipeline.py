@@ -22,8 +22,12 @@ def good_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def good_by_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose passages look like those of documents labelled good."""
-    model = passages.fit(*passages.labelled_bags(docs, read_table(spark, sf_dir, "labels"), "quality"))
+    """Documents whose passages look like those of documents labelled good.
+
+    The model learns from the whole table: the documents that reach this stage hardly hold any labelled bad.
+    """
+    labels = passages.both_values(read_table(spark, sf_dir, "labels"), "quality")
+    model = passages.fit(*passages.labelled_bags(read_table(spark, sf_dir, "documents"), labels, "quality"))
     return passages.scored(docs, model, [docs[c] for c in docs.columns]).filter("score >= 0.3").select(*docs.columns)
 
 

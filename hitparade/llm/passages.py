@@ -113,6 +113,13 @@ def fit(bags: list[np.ndarray], labels: list[int], epochs: int = 30, rate: float
     return model
 
 
+def both_values(labels: DataFrame, label: str, most: int = LEARNED_DOCUMENTS) -> DataFrame:
+    """A fixed sample of ``labels`` with up to half of ``most`` rows of each value, so that a rare value is learned too."""
+    known = labels.select("doc_id", F.col(label).cast("int").alias(label)).dropDuplicates(["doc_id"])
+    some = lambda value: known.filter(F.col(label) == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most // 2)
+    return some(0).union(some(1))
+
+
 def labelled_bags(docs: DataFrame, labels: DataFrame, label: str, most: int = LEARNED_DOCUMENTS) -> tuple[list, list]:
     """Passage features and labels of a fixed sample of up to ``most`` labelled documents."""
     chosen = (labels.filter(F.col(label).isNotNull()).select("doc_id", F.col(label).cast("int").alias("__label"))

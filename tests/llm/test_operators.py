@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from hitparade.llm import (context_tree, decontamination, language, licences, main_text, packing, passages, quality_rules,
                            set_join, token_blocks)
 from hitparade.llm.storage import stored
@@ -155,6 +156,18 @@ def test_passage_model_slopes_and_held_out_scores(spark):
     assert abs((up - loss()) / 2e-5 - slope) < 1e-6
 
 
+def test_classifier_stage_learns_bad_documents_that_no_longer_reach_it(spark, scratch_dir):
+    bad = lambda n: prose(n, 100) + "\n" + prose(n, 150).replace(" ", "## ")
+    rows = [(2 * n + y, prose(n, 250) if y else bad(n)) for n in range(100) for y in (0, 1)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    labels = spark.createDataFrame([(k, k % 2) for k, _ in rows if k < 160], "doc_id long, quality int")
+    labels.write.parquet(f"{scratch_dir}/labels.parquet")
+    reached = spark.createDataFrame(rows[160:], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.good_by_passages(spark, reached, scratch_dir).collect()) == list(range(161, 200, 2))
+    rare = passages.both_values(labels.filter("quality = 1 or doc_id < 6"), "quality", most=20)
+    assert Counter(r.quality for r in rare.collect()) == {0: 3, 1: 10}
+
+
 def test_text_probability_counts_and_sums_to_one(docs):
     low = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "")
     got = {r.doc_id: r for r in context_tree.text_scores(docs, F.col("doc_id") != 11).collect()}
