@@ -13,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,41 +33,91 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _MAIN = frozenset(("article", "main"))
 # Elements, and names or roles of elements, that never hold main text.
 _FURNITURE = frozenset("nav footer aside form button dialog menu head".split())
-_FURNITURE_NAME = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?(?:[^\"'>]*[\s_-])?(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|comments?|"
-    r"sidebar|side|related|share|social|nav|navigation|menu|breadcrumbs?|footer|newsletter|subscribe|popup|modal|complementary|"
-    r"contentinfo)(?=[\s_\"'>-]|\Z)", re.I)
+_FURNITURE_WORD = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|comments?|sidebar|side|related|share|social|nav|"
+                   r"navigation|menu|breadcrumbs?|footer|newsletter|subscribe|popup|modal|complementary|contentinfo)")
+_FURNITURE_NAME = re.compile(rf"{_FURNITURE_WORD}(?:[_-]+{_FURNITURE_WORD})*", re.I)
+_NAMES = re.compile(r"([^\s\"'=/]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
+# Elements that are no furniture whatever they are named.
+_NEVER_FURNITURE = frozenset("html body h1 h2 h3 h4 h5 h6".split())
+
+
+@dataclass(slots=True, eq=False)
+class _Element:
+    name: str
+    above: _Element | None
+    named: bool
+    furniture: bool
+    words: int
+
+
+def named_furniture(attributes: str) -> bool:
+    """Whether a whole class, id or role consists of words for furniture: "ad" and "social-share" do, "no-sidebar" does not."""
+    return any(_FURNITURE_NAME.fullmatch(name) for m in _NAMES.finditer(attributes) if m[1].lower() in ("class", "id", "role")
+               for name in (m[2] or m[3] or m[4] or "").split())
+
+
+def parts(page: str) -> list[tuple[str, str, bool, bool]]:
+    """Tags (name, "", ...) and texts ("", text, ...) in page order, with whether they stand in furniture and in a named main part.
+
+    The tags of a furniture element stand in it. The largest named main part and
+    what holds it are no furniture, nor is a form around most of a page without one.
+    """
+    found: list[tuple[str, str, _Element | None, list[_Element]]] = []
+    open_tags: list[_Element] = []
+    mains: list[_Element] = []
+    forms: list[_Element] = []
+    words = main = 0
+
+    def close(depth: int) -> list[_Element]:
+        nonlocal main
+        closed = open_tags[depth:]
+        del open_tags[depth:]
+        for one in closed:
+            one.words = words - one.words
+            main -= one.name in _MAIN
+        return closed
 
-
-def parts(page: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """Tags (name, "", ...) and texts ("", text, ...) in page order, with whether they stand in furniture and in a named main part."""
-    open_tags: list[tuple[str, bool, bool]] = []
-    furniture = main = 0
     for m in _PART.finditer(page):
         if m[5] is not None:
-            yield "", m[5], furniture > 0, main > 0
+            words += len(m[5].split())
+            found.append(("", m[5], None, []))
         elif m[3]:
-            name = m[3].lower()
+            name, opened, closed = m[3].lower(), None, []
             if m[2]:
-                depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
-                for _, was_furniture, was_main in open_tags[depth:] if depth is not None else ():
-                    furniture -= was_furniture
-                    main -= was_main
-                del open_tags[len(open_tags) if depth is None else depth:]
+                closed = close(next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i].name == name), len(open_tags)))
             elif name not in _VOID and not m[4].endswith("/"):
-                one = (name, name in _FURNITURE or (name == "header" and not main) or bool(_FURNITURE_NAME.search(m[4])), name in _MAIN)
-                if name != "p" or not (open_tags and open_tags[-1][0] == "p"):  # a paragraph ends the one before it
-                    open_tags.append(one)
-                    furniture += one[1]
-                    main += one[2]
-            yield name, "", furniture > 0, main > 0
+                if name == "p" and open_tags and open_tags[-1].name == "p":  # a paragraph ends the one before it
+                    closed = close(len(open_tags) - 1)
+                named = name not in _NEVER_FURNITURE and named_furniture(m[4])
+                opened = _Element(name, open_tags[-1] if open_tags else None, named,
+                                  named or name in _FURNITURE or (name == "header" and not main), words)
+                open_tags.append(opened)
+                main += name in _MAIN
+                if name in _MAIN or name == "form":
+                    (forms if name == "form" else mains).append(opened)
+            found.append((name, "", opened, closed))
+    close(0)
+    holder = max(mains, key=lambda x: x.words, default=None)
+    while holder:
+        holder.furniture, holder = False, holder.above
+    for form in forms if not mains else ():
+        form.furniture = form.named or form.words * 2 <= words
+
+    out, furniture = [], 0
+    for name, text, opened, closed in found:
+        main -= sum(x.name in _MAIN for x in closed)
+        after = furniture - sum(x.furniture for x in closed) + (opened is not None and opened.furniture)
+        main += opened is not None and opened.name in _MAIN
+        out.append((name, text, max(furniture, after) > 0, main > 0))
+        furniture = after
+    return out
 
 
 def tag_costs(pages: list[str]) -> dict[str, float]:
     """Cost of each tag name, from pages that name their main part; without any, common costs."""
     inside, outside = Counter(), Counter()
     for page in pages:
-        found = list(parts(page))
+        found = parts(page)
         if any(x[3] for x in found):
             for name, _, _, main in found:
                 if name and name not in _MAIN:
@@ -78,10 +129,11 @@ def tag_costs(pages: list[str]) -> dict[str, float]:
 
 def extract(page: str | None, costs: dict[str, float]) -> str:
     """The page's main text, one line per block; empty if no run of words outweighs its tags."""
-    found = list(parts(page or ""))
+    found = parts(page or "")
     best, start, score, region = 0.0, 0, 0.0, (0, 0)
     for i, (name, text, furniture, _) in enumerate(found):
-        score += -costs.get(name, 2.0 if name not in _MAIN else 0.0) if name else 0 if furniture else len(text.split())
+        if not furniture:
+            score += -costs.get(name, 2.0 if name not in _MAIN else 0.0) if name else len(text.split())
         if score > best:
             best, region = score, (start, i + 1)
         elif score <= 0:

@@ -195,6 +195,22 @@ def test_main_text(spark):
     assert got == {1: "Fish & chips\nOne two three four\nFive six seven", 2: "", 3: "", 4: ""}
 
 
+def test_main_text_around_furniture_and_in_oddly_named_elements():
+    costs = {"p": 0.1, "h1": 0.1, "h2": 0.1, "div": 9.0, "a": 9.0}
+    article = "<h1>Short title</h1>{}<p>" + "word " * 60 + "</p>{}<p>Closing words here</p>"
+    want = "Short title\n" + ("word " * 60).strip() + "\nClosing words here"
+    advert = '<div class="ad"><a href="x">Buy this</a></div>'
+    assert main_text.extract("<article>" + article.format(advert, advert) + "</article>", costs) == want
+    plain = article.format("", "")
+    for page in (f'<body class="no-sidebar">{plain}</body>', f'<html id="menu"><body class="nav has-sidebar">{plain}</body></html>',
+                 f"<form action=x>{plain}</form>", f'<form><div class="side"><main>{plain}</main></div></form>',
+                 plain.replace("<h1>", '<h1 id="side-effects">'), plain.replace("<h1>", '<h1 class="banner">')):
+        assert main_text.extract(page, costs) == want
+    comment = '<div class="comments"><article>' + "nice " * 20 + "</article></div>"
+    assert main_text.extract(f"<article>{plain}</article>{comment}", costs) == want
+    assert main_text.extract('<p class="social-share">Share this<p>Real text', costs) == "Real text"
+
+
 def test_licences_are_stated_or_inherited(spark):
     files = [("a/x.txt", "hi\nLicensed under the Apache License, Version 2.0."), ("a/LICENSE", "Released under the MIT License."),
              ("a/b/c/y.txt", None), ("a/b/c/y.txt", ""), ("z.txt", "none"), (None, "x")]
