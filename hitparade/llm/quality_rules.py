@@ -167,7 +167,7 @@ def fit_measured(measured: DataFrame) -> RuleModel:
     return fit(measured.select(*(v.alias(r) for r, v in rule_votes.items())), list(rule_votes))
 
 
-def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The documents judged good, with their own columns."""
+def keep_good(docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
+    """The documents that the votes judge good, short ones too, with their own columns."""
     measured = measures(docs, text)
-    return judged(measured, fit_measured(measured)).filter("kept").select(*docs.columns)
+    return judged(measured, fit_measured(measured)).filter(F.col("posterior") >= threshold).select(*docs.columns)

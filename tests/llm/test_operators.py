@@ -53,8 +53,9 @@ def test_rules_keep_prose_and_reject_noise(spark):
     rows = [(n, prose(n, 200), None, None, None, "") for n in range(40)]
     rows += [(100 + n, prose(n, 200).replace(" ", "*** "), None, None, None, "") for n in range(4)]
     rows += [(200 + n, prose(n, 200).upper().replace(" ", "!! "), None, None, None, "") for n in range(4)]
+    rows += [(300 + n, prose(n, 30), None, None, None, "") for n in range(4)]
     kept = quality_rules.keep_good(spark.createDataFrame(rows, SCHEMA))
-    assert sorted(r.doc_id for r in kept.collect()) == list(range(40)) and kept.columns[-1] == "id"
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(40), *range(300, 304)] and kept.columns[-1] == "id"
 
 
 def test_benchmark_passages_are_found_with_replaced_words(spark, docs):
