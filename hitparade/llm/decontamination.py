@@ -5,6 +5,7 @@ out, so a replaced word spoils only the windows whose mask reads it. Equal
 hashes of a document and a benchmark item are seeds; around each seed the two
 texts are compared word by word on the same alignment, and the best stretch
 (a point for an equal word, two off for a different one) must be long enough.
+Of a short item four in five words must be equal instead.
 """
 
 from __future__ import annotations
@@ -17,9 +18,19 @@ from hitparade.llm.columns import let
 # Positions read (1) and skipped (0) by each mask.
 MASKS = ("1110111", "11010111", "110010111")
 
+# The same for short items: of 4 to 15 words with one in five replaced, wherever
+# they stand, at least one of these masks reads only equal ones.
+SHORT_MASKS = ("1111", "10111", "11011", "11101")
+
+# Shorter items occur in texts of all kinds: they are found where they are the whole text.
+LEAST_PASSAGE = 4
+
 # Points an aligned stretch needs: ten equal words, or more with some replaced.
 LEAST_SCORE = 10
 
+# Items this much longer than the least score reach it with two words replaced; shorter ones are short items.
+ROOM = 6
+
 # Benchmark windows sent to every executor at most (about 100 bytes each, so
 # 100 MB); a larger benchmark is joined by shuffling.
 BROADCAST_WINDOWS = 1_000_000
@@ -30,18 +41,19 @@ def plain_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
 
 
-def seeds(texts: DataFrame, tokens: str) -> DataFrame:
-    """One row per word position and mask: ``__at`` (from 0) and ``__hash``, null past the text's end."""
-    span = max(map(len, MASKS))
+def seeds(texts: DataFrame, tokens: str, masks: tuple[str, ...]) -> DataFrame:
+    """One row per word position and mask, and per very short text: ``__at`` (from 0) and ``__hash``, null past the text's end."""
+    span = max(map(len, masks))
     kept = [c for c in texts.columns]
     shifted = F.arrays_zip(*(F.slice(tokens, k + 1, F.greatest(F.size(tokens) - k, F.lit(0))).alias(f"w{k}") for k in range(span)))
     rows = texts.select(*kept, F.posexplode(shifted).alias("__at", "__window"))
 
-    def masked(number: int, mask: str) -> Column:
+    def masked(mask: str) -> Column:
         read = [F.col("__window")[f"w{k}"] for k, bit in enumerate(mask) if bit == "1"]
-        return F.when(read[-1].isNotNull(), F.xxhash64(F.lit(number), *read))
+        return F.when(read[-1].isNotNull(), F.xxhash64(F.lit(int(mask, 2)), *read))
 
-    hashes = F.array(*(masked(n, m) for n, m in enumerate(MASKS)))
+    whole = F.when((F.col("__at") == 0) & (F.size(tokens) < LEAST_PASSAGE), F.xxhash64(F.lit(0), tokens))
+    hashes = F.array(*map(masked, masks), whole)
     return rows.select(*kept, "__at", F.explode(hashes).alias("__hash"))
 
 
@@ -61,13 +73,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     """Pairs of a document and a benchmark item that share a passage.
 
     Returns ``doc_id``, ``item_id`` and ``overlap`` (the best stretch's score),
-    one row per pair. Null and empty texts share nothing, nor do items too
-    short to reach the score; repeated rows count once.
+    one row per pair. Items too short to reach the score with two words replaced
+    count with four in five words equal. Null and empty texts share nothing;
+    repeated rows count once.
     """
-    items = (benchmark.select(F.col(item_id).alias("item_id"), plain_words(F.col(text)).alias("__item"))
-             .filter(F.size("__item") >= least_score))
-    known = (seeds(items, "__item").filter("__hash is not null")
-             .withColumnRenamed("__at", "__item_at").distinct())
+    items = benchmark.select(F.col(item_id).alias("item_id"), plain_words(F.col(text)).alias("__item"))
+    items = items.withColumn("__short", F.size("__item") < least_score + ROOM)
+    known = (seeds(items.filter("not __short"), "__item", MASKS).union(seeds(items.filter("__short"), "__item", SHORT_MASKS))
+             .filter("__hash is not null").withColumnRenamed("__at", "__item_at").distinct())
     if known.count() <= BROADCAST_WINDOWS:
         known = F.broadcast(known)
     texts = docs.select(F.col(doc_id).alias("doc_id"), plain_words(F.col(text)).alias("__doc"))
@@ -75,14 +88,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     # the document's words beside the item's: the item may begin before the document does
     beside = F.slice("__doc", F.greatest(shift, F.lit(0)) + 1, F.size("__item") + F.least(shift, F.lit(0)))
     item = F.slice("__item", F.greatest(-shift, F.lit(0)) + 1, F.size("__item"))
-    hits = (seeds(texts, "__doc").join(known, "__hash")
-            .select("doc_id", "item_id", shift.alias("__shift"), beside.alias("__beside"), item.alias("__item")))
+    # how many words of a short item must be equal
+    needed = F.when(F.col("__short"), F.ceil(F.size("__item") * 4 / 5))
+    hits = (seeds(texts, "__doc", MASKS + SHORT_MASKS).join(known, "__hash")
+            .select("doc_id", "item_id", shift.alias("__shift"), beside.alias("__beside"), item.alias("__item"), needed.alias("__needed")))
+    equal = F.zip_with("__beside", "__item", lambda a, b: F.coalesce(a == b, F.lit(False)))
     return (hits.groupBy("doc_id", "item_id", "__shift")
-            .agg(F.first("__beside").alias("__beside"), F.first("__item").alias("__item"))
-            .select("doc_id", "item_id",
-                    stretch(F.zip_with("__beside", "__item", lambda a, b: F.coalesce(a == b, F.lit(False)))).alias("overlap"))
-            .groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"))
-            .filter(F.col("overlap") >= least_score))
+            .agg(F.first(F.struct("__beside", "__item", "__needed")).alias("__hit")).select("doc_id", "item_id", "__hit.*")
+            .select("doc_id", "item_id", "__needed", equal.alias("__equal"))
+            .select("doc_id", "item_id", stretch(F.col("__equal")).alias("overlap"),
+                    (F.size(F.filter("__equal", lambda same: same)) >= F.col("__needed")).alias("__enough"))
+            .filter((F.col("overlap") >= least_score) | F.col("__enough"))
+            .groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap")))
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -68,6 +68,17 @@ def test_benchmark_passages_are_found_with_replaced_words(spark, docs):
     assert {(r.doc_id, r.item_id): r.overlap for r in found.collect()} == {(20, 1): 30, (21, 1): 24}
 
 
+def test_short_benchmark_items_are_found(spark):
+    items = {1: prose(60, 15), 2: prose(61, 8), 3: prose(62, 5), 4: "two words"}
+    changed = items[1].split()
+    changed[5] = changed[9] = "other"
+    texts = {1: f"{prose(70, 40)} {' '.join(changed)} {prose(71, 40)}", 2: f"{prose(72, 40)} {items[2]} {prose(73, 9)}", 3: items[3],
+             4: "Two words!", 5: "some two words", 6: prose(74, 500), 7: " ".join(items[2].split()[:5]) + " " + prose(75, 30)}
+    found = decontamination.contaminated(spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
+                                         spark.createDataFrame(list(items.items()), "item_id int, text string"))
+    assert {(r.doc_id, r.item_id): r.overlap for r in found.collect()} == {(1, 1): 9, (2, 2): 8, (3, 3): 5, (4, 4): 2}
+
+
 def test_components_equal_brute_force(docs):
     sets = {}
     for k, text in TEXTS.items():
