@@ -37,11 +37,16 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _pieces(text: bytes) -> Iterator[bytes]:
-    """The text in pieces that end between words; a longer word stays whole."""
+    """The text in pieces that end between words; a word too long for one stays whole and alone."""
     at = 0
     while len(text) - at > _SPAN:
         gap = re.compile(rb"[\t-\r ]").search(text, at + _SPAN)
         end = gap.start() if gap else len(text)
+        if end - at >= len(_POWERS):
+            start = 1 + max(text.rfind(space, at, at + _SPAN) for space in (b" ", b"\t", b"\n", b"\x0b", b"\x0c", b"\r"))
+            if start > at:
+                yield text[at:start]
+                at = start
         yield text[at:end]
         at = end
     yield text[at:]
@@ -52,9 +57,8 @@ def word_hashes(text: bytes) -> np.ndarray:
     found = []
     for piece in _pieces(text):
         data = np.frombuffer(piece, np.uint8)
-        if len(data) >= len(_POWERS):  # a word of over 256 KiB
-            found += [np.array([int.from_bytes(hashlib.blake2b(w.lower(), digest_size=8).digest(), "little")],
-                               np.uint64) for w in piece.split()]
+        if len(data) >= len(_POWERS):  # one word of 512 KiB or more
+            found.append(np.array([int.from_bytes(hashlib.blake2b(piece.strip().lower(), digest_size=8).digest(), "little")], np.uint64))
             continue
         edges = np.flatnonzero(np.diff(np.concatenate(([True], _SPACE[data], [True])).view(np.int8)))
         starts, ends = edges[::2], edges[1::2]

@@ -14,6 +14,7 @@ from hitparade.llm import (context_tree, decontamination, language, licences, ma
                            set_join, token_blocks)
 from hitparade.llm.storage import stored
 from hitparade.llm.tokens import ChunkEncoder, tokenizer_json
+from hitparade.llm.wordhash import word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string"
 WORDS = [a + b for a in "ba ke li mo nu pa ri so tu ve".split() for b in "dor fen gar hin jul kam lor mis nat pol".split()]
@@ -79,6 +80,14 @@ def test_short_benchmark_items_are_found(spark):
     assert {(r.doc_id, r.item_id): r.overlap for r in found.collect()} == {(1, 1): 9, (2, 2): 8, (3, 3): 5, (4, 4): 2}
 
 
+def test_a_huge_word_leaves_the_hashes_of_others_alone():
+    ordinary, huge = prose(80, 20_000).encode(), b"Qk1" * 200_000
+    alone = word_hashes(ordinary)
+    for text in (ordinary + b" " + huge + b" " + ordinary, ordinary + b"\n" + huge + b"\r" + ordinary):
+        got = word_hashes(text)
+        assert (got == np.concatenate([alone, word_hashes(huge), alone])).all() and len(got) == 40_001
+
+
 def test_components_equal_brute_force(docs):
     sets = {}
     for k, text in TEXTS.items():
