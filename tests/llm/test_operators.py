@@ -239,3 +239,20 @@ def test_licences_are_stated_or_inherited(spark):
     assert {r.path: (r.licence, r.stated_in) for r in got.collect()} == {
         "a/x.txt": ("Apache-2.0", "a/x.txt"), "a/LICENSE": ("MIT", "a/LICENSE"), "a/b/c/y.txt": ("MIT", "a/LICENSE"),
         "z.txt": (None, None), None: (None, None)}
+
+
+def test_common_licence_statements_are_recognised(spark):
+    wrap = lambda text, mark="": "\n".join(mark + text[i:i + 70] for i in range(0, len(text), 70))
+    bsd2, bsd3 = (next(t for name, t in licences.TEXTS if name == x and len(t) > 500) for x in ("BSD-2-Clause", "BSD-3-Clause"))
+    gnu = next(t for name, t in licences.TEXTS if name == "GPL-3.0" and "redistribute" in t)
+    files = {"a/x.c": ("MIT", "// SPDX-License-Identifier: MIT\nint x;"), "b/x.c": ("Apache-2.0", "/* SPDX-License-Identifier: Apache-2.0 */"),
+             "c/COPYING": ("GPL-3.0", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n" + prose(1, 300)),
+             "d/COPYING": ("GPL-2.0", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n\n" + prose(1, 300)),
+             "e/LICENSE": ("MPL-2.0", "Mozilla Public License Version 2.0\n==================================\n\n1. Definitions"),
+             "f/LICENSE": ("BSD-2-Clause", "Copyright (c) 2020, Some One\n\n" + wrap(bsd2)),
+             "g/LICENSE": ("BSD-3-Clause", "Copyright (c) 2020, Some One\n\n" + wrap(bsd3)),
+             "h/x.py": ("BSD-2-Clause", wrap(bsd2, "# ") + "\n\nimport os\n"), "i/x.py": ("GPL-3.0", wrap(gnu, "# ") + "\n#\n# More.\nimport os"),
+             "c/y.c": ("GPL-3.0", "int y;"), "j/x.txt": (None, "A driving licence is needed here, and permission of the owner.")}
+    rows = spark.createDataFrame([(path, text) for path, (_, text) in files.items()], "path string, text string")
+    got = licences.file_licences(rows, licences.templates(spark)).collect()
+    assert {r.path: r.licence for r in got} == {path: name for path, (name, _) in files.items()}
