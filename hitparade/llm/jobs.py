@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitparade.llm import context_tree, decontamination, language, main_text, packing, passages, quality_rules, set_join, token_blocks
+from hitparade.llm import (context_tree, decontamination, divergence, fill_middle, language, main_text, packing, passages, quality_rules,
+                           set_join, token_blocks, vector_search)
 from hitparade.llm.storage import stored
 from hitparade.llm.tokens import tokenizer_json
 from hitparade.session import new_folder
@@ -76,3 +77,21 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     costs = main_text.tag_costs(main_text.labelled_pages(pages))
     return main_text.main_texts(pages, costs, [F.col("page_id"), F.col("url")])
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors most like each hundredth one, by inner product of components in 1024ths."""
+    vectors = (read_table(spark, data_dir, "embeddings")
+               .select("vec_id", vector_search.whole_weights(F.col("embedding"), 1024).alias("weights")))
+    return vector_search.nearest(vectors.filter("vec_id % 100 = 0"), vectors, k=10)
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half of the documents with their middle moved to the end, as digests of the new and the restored text."""
+    texts = stored(fill_middle.framed(read_table(spark, data_dir, "documents")), "frames")
+    return fill_middle.digests(fill_middle.rearranged(texts, seed=42, percent=50, suffix_first=80))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each one apart."""
+    return divergence.divergence(read_table(spark, data_dir, "documents"), min_docs=30, top=50)
