@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from hitparade.functions.csvfields import BOOLEAN, DOUBLE, INTEGER
 from hitparade.functions.missing import MISSING_TOKENS
 from hitparade.operators.ordering import top_k
+from hitparade.plans.cleaned import clean_entries
+from hitparade.plans.sqlparts import CLEAN_HISTORY
 from hitparade.session import new_folder
 from hitparade.sources import chart_lines as cl, export_files
 from hitparade.sources.sinks import exists, list_dirs, write_parquet, write_text
+from hitparade.sources.split_csv import read_records
 from hitparade.sources.tables import chart_exports, chart_files, chart_lines
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
@@ -363,4 +366,23 @@ def chart_csv_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = spark.read.parquet(f"{root}/records")
     export_files.column_types(rows).write.parquet(f"{root}/types")
     rows.where("rejected is not null").select("export_id", "rejected").write.parquet(f"{root}/rejected")
-    return export_files.typed(rows)
+    return export_files.typed(rows, "export_id", "pos")
+
+
+CHARTS_FILE_EXPORT_SQL = f"""
+SELECT {_tok('title')} AS title, CAST(rank AS BIGINT) AS rank, {_tok('chart_date')} AS date, {_tok('artist')} AS artist,
+       {_tok('track_url')} AS url, {_tok('region')} AS region, {_tok('chart')} AS chart, {_tok('trend')} AS trend, streams
+FROM ({CLEAN_HISTORY})
+"""
+
+
+def charts_file_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the clean chart history as one CSV file for the dashboards, and return what loading it gives.
+
+    ``path`` is where the file goes (by default a new work folder). Text that
+    looks like a missing value, such as a title ``NA``, is loaded as null.
+    """
+    path = path or f"{new_folder(spark, 'charts_file')}/charts.csv"
+    export_files.write_one_file(
+        clean_entries(spark, data_dir).select(*(F.col(cl.HEADER_TO_COLUMN[n]).alias(n) for n in export_files.EXPORT_ORDER)), path)
+    return export_files.typed(export_files.named_fields(*read_records(spark, path)))

@@ -1,73 +1,75 @@
-"""Reading exported chart CSV files, whose quoted fields may run over several lines.
+"""Exported chart CSV files: written one by one, and read back with their header names.
 
-Such a file cannot be split, so each is read whole by one task; many files are
-read side by side. Every file names its fields in its own order.
+Quoted fields may run over several lines; see ``split_csv`` for how such a file
+is read by many tasks. Every file names its fields in its own order.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from hitparade.functions.csvfields import INTEGER
 from hitparade.functions.missing import null_tokens
+from hitparade.session import new_folder
 from hitparade.sources.chart_lines import HEADER_NAMES
 from hitparade.sources.csv_file import infer_types
+from hitparade.sources.sinks import filesystem
+from hitparade.sources.split_csv import read_records
 
-TEXT_FIELDS = ", ".join(f"`{name}` string" for name in HEADER_NAMES)
+EXPORT_ORDER = ("title", "rank", "date", "artist", "url", "region", "chart", "trend", "streams")
 WHOLE_NUMBERS = ("rank", "streams")
 
 
-def records(text: str) -> list[dict[str, str]] | str:
-    """A file's records by header name, or why the file is rejected."""
-    csv.field_size_limit(sys.maxsize)
-    reader = csv.reader(io.StringIO(text.removeprefix("﻿"), newline=""), strict=True)
-    try:
-        header, *rows = [row for row in reader if row] or [[]]
-    except csv.Error:
-        return "unclosed_quote"
-    if any(len(row) > len(HEADER_NAMES) for row in rows):
-        return "too_many_fields"
-    return [dict(zip(header, row)) for row in rows]
-
-
 def write_files(exports: DataFrame, path: str) -> None:
     """Write each ``content`` to a file of its own, in a folder named for its ``export_id``."""
     exports.select("export_id", "content").write.partitionBy("export_id").text(path)
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """``export_id``, ``pos``, the nine fields as text with missing-value tokens nulled, and ``rejected``.
+def write_one_file(rows: DataFrame, path: str) -> None:
+    """Write all rows with their column names to the one CSV file ``path``, which must be new."""
+    folder = new_folder(rows.sparkSession, "one_file")
+    options = {"header": True, "quoteAll": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.repartition(1).write.options(**options).csv(folder)  # one file has one writer
+    fs, source, jvm = filesystem(rows.sparkSession, folder)
+    (written,) = [s.getPath() for s in fs.listStatus(source) if s.getPath().getName().startswith("part-")]
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs.mkdirs(target.getParent())
+    if fs.exists(target) or not fs.rename(written, target):
+        raise FileExistsError(path)
 
-    A rejected file has one row, with the reason and no fields.
+
+def named_fields(records: DataFrame, unclosed: DataFrame) -> DataFrame:
+    """``file``, ``pos`` (from 0, without the header), the nine fields as text with missing-value tokens nulled, and ``rejected``.
+
+    A file with an unclosed quote or a record of over nine fields is rejected:
+    it has one row, with the reason and no fields.
     """
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for export_id, text in zip(frame["export_id"], frame["value"]):
-                found = records(text)
-                rejected = found if isinstance(found, str) else None
-                rows = pd.DataFrame([{}] if rejected else found, columns=list(HEADER_NAMES), dtype=object)
-                rows = rows.where(rows.notna(), None)
-                rows.insert(0, "pos", range(len(rows)))
-                rows.insert(0, "export_id", export_id)
-                yield rows.assign(rejected=rejected)
-
-    files = (spark.read.schema("value string, export_id bigint").text(path, wholetext=True)
-             .select("export_id", "value"))
-    rows = files.mapInPandas(run, f"export_id bigint, pos bigint, {TEXT_FIELDS}, rejected string")
-    return rows.select("export_id", "pos", *(null_tokens(F.col(c)).alias(c) for c in HEADER_NAMES), "rejected")
-
-
-def typed(rows: DataFrame) -> DataFrame:
+    headers = records.where("pos = 0").select("file", F.col("fields").alias("header"))
+    long = records.where((F.col("pos") > 0) & (F.size("fields") > len(HEADER_NAMES))).select("file").distinct()
+    rows = records.where("pos > 0").join(headers, "file").join(long, "file", "left_anti")
+    value = lambda name: F.get("fields", (F.array_position("header", name) - 1).cast("int"))
+    found = rows.select("file", (F.col("pos") - 1).alias("pos"), *(null_tokens(value(n)).alias(n) for n in HEADER_NAMES),
+                        F.lit(None).cast("string").alias("rejected"))
+    reasons = (unclosed.withColumn("rejected", F.lit("unclosed_quote"))
+               .unionByName(long.withColumn("rejected", F.lit("too_many_fields"))).withColumn("pos", F.lit(0).cast("bigint")))
+    return found.unionByName(reasons, allowMissingColumns=True)
+
+
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of ``named_fields`` for files that ``write_files`` wrote, by ``export_id``."""
+    rows = named_fields(*read_records(spark, path))
+    return rows.select(F.regexp_extract("file", "export_id=(-?[0-9]+)/", 1).cast("bigint").alias("export_id"),
+                       "pos", *HEADER_NAMES, "rejected")
+
+
+def whole_number(name: str) -> Column:
+    """The field as a number; null where it is no plain whole number."""
+    return F.when(F.col(name).rlike(INTEGER), F.col(name).try_cast("bigint")).alias(name)
+
+
+def typed(rows: DataFrame, *keys: str) -> DataFrame:
     """Records of accepted files; rank and streams are null where they are no plain whole number."""
-    whole = lambda c: F.when(F.col(c).rlike(INTEGER), F.col(c).try_cast("bigint")).alias(c)
-    order = ("title", "rank", "date", "artist", "url", "region", "chart", "trend", "streams")
-    return rows.where("rejected is null").select("export_id", "pos", *(whole(c) if c in WHOLE_NUMBERS else c for c in order))
+    return rows.where("rejected is null").select(*keys, *(whole_number(c) if c in WHOLE_NUMBERS else c for c in EXPORT_ORDER))
 
 
 def column_types(rows: DataFrame) -> DataFrame:

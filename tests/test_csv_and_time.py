@@ -35,7 +35,7 @@ def test_export_files(spark, scratch_dir):
              (2, f"{shuffled}\n7,T,d,A,u,r,c,t,1.5\n"), (3, f'{HEADER}\n"open,1'), (4, f"{HEADER}\n1,2,3,4,5,6,7,8,9,10"), (5, HEADER)]
     export_files.write_files(spark.createDataFrame(files, "export_id long, content string"), f"{scratch_dir}/files")
     rows = export_files.read_files(spark, f"{scratch_dir}/files").cache()
-    got = [tuple(r) for r in export_files.typed(rows).orderBy("export_id", "pos").collect()]
+    got = [tuple(r) for r in export_files.typed(rows, "export_id", "pos").orderBy("export_id", "pos").collect()]
     assert got == [(1, 0, "a\r\n\r\nb", 1, "d", 'x "y"', "u\\", "r", "c", "t", 9),
                    (1, 1, " NA", None, "none", None, "u", "r", "c", "t", None),
                    (2, 0, "T", 7, "d", "A", "u", "r", "c", "t", None)]
