@@ -39,7 +39,12 @@ def history_rows(entries: DataFrame) -> DataFrame:
 
 
 def merge_corrections(entries: DataFrame, corrections: DataFrame) -> DataFrame:
-    history = history_rows(entries)
+    """Loaded rows, which may be stored several times, with the corrections applied."""
+    return apply_corrections(history_rows(entries), corrections)
+
+
+def apply_corrections(history: DataFrame, corrections: DataFrame) -> DataFrame:
+    """A chart table that has each row once (and a ``correction_id``), with the corrections applied."""
     winners = winning_corrections(corrections)
     positioned = F.lit(True)
     for c in POSITION:

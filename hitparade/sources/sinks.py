@@ -71,7 +71,11 @@ class VersionedTable:
         return self.spark.read.parquet(f"{self.root}/version={v}")
 
     def replace(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version and return the table read from it."""
-        nxt = (self.current_version() or 0) + 1
+        """Write ``df`` as the next version and return the table read from it.
+
+        A version that a stopped write left unfinished keeps its number and is never read.
+        """
+        names = [re.fullmatch(r"version=(\d+)", name) for name in list_dirs(self.spark, self.root)]
+        nxt = 1 + max((int(m.group(1)) for m in names if m), default=0)
         write_parquet(df, f"{self.root}/version={nxt}")
         return self.read()
