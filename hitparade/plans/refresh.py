@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from hitparade.operators import tile_history
 from hitparade.operators.refresh import refresh
 from hitparade.plans.history import CHART_CORRECTIONS_MERGE_SQL
 from hitparade.plans.sqlparts import CLEAN_HISTORY, ONE_PER_ENTRY
@@ -48,3 +49,38 @@ def chart_table_refresh(spark: SparkSession, data_dir: str, since: datetime = da
     if table.state().since != since:
         refresh(table, entries, corrections)
     return table.changes()
+
+
+DASHBOARD_TILE_HISTORY_SQL = f"""
+WITH e AS ({ONE_PER_ENTRY}),
+loads AS (SELECT chart_date, region, chart, file_id, min(loaded_at) AS first FROM e GROUP BY ALL),
+ends AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS day
+         FROM (SELECT CAST(loaded_at AS DATE) AS d FROM e UNION ALL SELECT CAST(corrected_at AS DATE) FROM chart_corrections)),
+rows AS (
+  SELECT e.title, e.artist, e.region, e.streams, e.loaded_at AS since,
+         least((SELECT min(first) FROM loads l WHERE l.chart_date = e.chart_date AND l.region = e.region AND l.chart = e.chart
+                AND (l.first, l.file_id) > (own.first, own.file_id)),
+               (SELECT min(corrected_at) FROM chart_corrections c WHERE c.chart_date = e.chart_date AND c.region = e.region
+                AND c.chart = e.chart AND c.rank = e.rank)) AS until
+  FROM e LEFT JOIN loads own ON own.chart_date = e.chart_date AND own.region = e.region AND own.chart = e.chart AND own.file_id = e.file_id
+  UNION ALL
+  SELECT title, artist, region, streams, corrected_at,
+         (SELECT min(corrected_at) FROM chart_corrections n WHERE n.chart_date = c.chart_date AND n.region = c.region AND n.chart = c.chart
+          AND n.rank = c.rank AND (n.corrected_at, n.correction_id) > (c.corrected_at, c.correction_id))
+  FROM chart_corrections c WHERE action = 'upsert')
+SELECT day, count(DISTINCT title) AS songs, count(DISTINCT artist) AS artists, count(DISTINCT region) AS regions,
+       CAST(coalesce(sum(streams), 0) AS BIGINT) AS total_streams
+FROM ends LEFT JOIN rows ON since < day + INTERVAL 1 DAY AND (until IS NULL OR until >= day + INTERVAL 1 DAY)
+GROUP BY day
+"""
+
+
+def dashboard_tile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard tiles at the end of each day on which the chart table could change."""
+    entries, corrections = chart_entries(spark, data_dir), chart_corrections(spark, data_dir)
+    path = new_folder(spark, "table_changes")
+    tile_history.signed_changes(tile_history.lifetimes(entries, corrections)).write.parquet(path)
+    moments = entries.select(F.to_date("loaded_at").alias("day")).unionByName(corrections.select(F.to_date("corrected_at").alias("day")))
+    calendar = (moments.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first IS NOT NULL")
+                .select(F.explode(F.sequence("first", "last")).alias("day")))
+    return tile_history.tiles_by_day(spark.read.parquet(path), calendar)

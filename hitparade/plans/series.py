@@ -101,3 +101,17 @@ WHERE pos NOT IN (SELECT pos FROM (
 def smoothed_series_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart view with smoothing switched on, for all four series."""
     return series_smoothing_view(spark, data_dir, smooth=True)
+
+
+_PIXELS = "SELECT pos, (pos - min(pos) OVER ()) * 1000 // (max(pos) OVER () - min(pos) OVER () + 1) AS pixel, {0} AS value FROM listener_series"
+
+SERIES_LINE_POINTS_SQL = "\nUNION ALL\n".join(f"""
+SELECT pos, '{c}' AS series, CAST(pixel AS INTEGER) AS pixel, value FROM ({_PIXELS.format(c)}) WHERE isfinite(value)
+QUALIFY row_number() OVER (PARTITION BY pixel ORDER BY pos) = 1 OR row_number() OVER (PARTITION BY pixel ORDER BY pos DESC) = 1
+  OR row_number() OVER (PARTITION BY pixel ORDER BY value, pos) = 1 OR row_number() OVER (PARTITION BY pixel ORDER BY value DESC, pos) = 1
+""" for c in SERIES_COLUMNS)
+
+
+def series_line_points(spark: SparkSession, data_dir: str, width: int = 1000) -> DataFrame:
+    """The few points of each series that draw the same line, at a width in pixels, as all of them."""
+    return ops.line_points(listener_series(spark, data_dir), SERIES_COLUMNS, width)

@@ -1,12 +1,14 @@
 """Refreshing the chart table by chart-day."""
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter, functions as F
 
+from hitparade.operators import metrics, tile_history
 from hitparade.operators.refresh import refresh, table_at
-from hitparade.plans.refresh import CHART_TABLE_REFRESH_SQL, chart_table_refresh
+from hitparade.plans.refresh import (CHART_TABLE_REFRESH_SQL, DASHBOARD_TILE_HISTORY_SQL, chart_table_refresh,
+                                     dashboard_tile_history)
 from hitparade.sources.day_table import ChartDayTable
 from hitparade.sources.tables import chart_corrections, chart_entries
 from tests.conftest import duck
@@ -66,3 +68,26 @@ def test_a_stop_before_any_write_loses_nothing(spark, odd, scratch_dir, monkeypa
     assert len(seen) == n
     entries, corrections = chart_entries(spark, odd), chart_corrections(spark, odd)
     assert_same(ChartDayTable(spark, scratch_dir).read().toPandas(), table_at(entries, corrections, END).toPandas())
+
+
+def test_tile_history_matches_sql(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_same(dashboard_tile_history(spark, folder).toPandas(), duck(folder, DASHBOARD_TILE_HISTORY_SQL))
+
+
+def test_tile_history_equals_a_recount_of_the_table(spark, odd):
+    entries, corrections = chart_entries(spark, odd), chart_corrections(spark, odd)
+    got = {r.day: tuple(r)[1:] for r in dashboard_tile_history(spark, odd).collect()}
+    for day in (sorted(got)[n] for n in (0, len(got) // 3, len(got) // 2, -1)):
+        end = datetime.combine(day, datetime.min.time()) + timedelta(1)
+        assert got[day] == tuple(metrics.overview(table_at(entries, corrections, end)).first())
+
+
+def test_a_value_counts_until_its_last_row_goes(spark):
+    rows = [("a", "x", "r", 5, 1, 4), ("a", "y", "r", None, 2, 3), ("b", None, "r", 7, 2, 2), ("a", "x", None, 1, 6, None)]
+    at = lambda n: n and datetime(2024, 1, n, 12)
+    df = spark.createDataFrame([(*r[:4], at(r[4]), at(r[5])) for r in rows],
+                               "title string, artist string, region string, streams long, since timestamp_ntz, until timestamp_ntz")
+    days = spark.createDataFrame([(date(2024, 1, n),) for n in range(1, 8)], "day date")
+    got = [tuple(r)[1:] for r in tile_history.tiles_by_day(tile_history.signed_changes(df), days).orderBy("day").collect()]
+    assert got == [(1, 1, 1, 5), (1, 2, 1, 5), (1, 1, 1, 5), (0, 0, 0, 0), (0, 0, 0, 0), (1, 1, 0, 1), (1, 1, 0, 1)]
