@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitparade.plans import dashboard, delivery, history
+from hitparade.plans import charts, dashboard, delivery, history
 from hitparade.plans.sqlparts import ONE_PER_ENTRY, day_sql
 from hitparade.session import new_folder
 from hitparade.sources.tables import chart_entries
@@ -91,3 +91,11 @@ def streaming_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame
     return jobs.corrections_merge(spark, chart_entries(spark, data_dir),
                                   table_glob(data_dir, "chart_corrections"),
                                   new_folder(spark, "streaming_corrections_merge"))
+
+
+STREAMING_REGION_STREAMS_SMOOTHED_SQL = charts.REGION_DAILY_STREAMS_SMOOTHED_SQL
+
+
+def streaming_region_streams_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.region_streams_smoothed(spark, table_glob(data_dir, "chart_entries"),
+                                        new_folder(spark, "streaming_region_streams_smoothed"))

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from hitparade.functions.dates import chart_day
 from hitparade.operators import corrections as corr
+from hitparade.operators.ordering import top_k
+from hitparade.operators.tracks import day_number, rolling_7d
 from hitparade.sources import chart_lines as cl
 from hitparade.streaming.state import BatchLog, OnceTable
 
@@ -203,6 +205,64 @@ def daily_region_streams(spark: SparkSession, source: str, root: str,
     return totals()
 
 
+# --- smoothed daily region totals -------------------------------------------------------------
+
+SMOOTHED_SCHEMA = "batch_id bigint, region string, day date, total_streams bigint, rolling_7d double"
+
+
+def region_streams_smoothed(spark: SparkSession, source: str, root: str, max_files: int | None = None,
+                            compact_every: int = 50) -> DataFrame:
+    """Keep each market's daily top-chart streams and their 7-day mean current, however late rows arrive.
+
+    Entries count once. Their sums are kept per load of a chart-day, as a later
+    load takes the place of an earlier one. A batch works out anew the days it
+    has rows for and the six days after each, whose means hold them, and
+    appends them to ``published``; the newest row of a day is the valid one.
+    A day that has no streams any more gets a row without a total.
+    """
+    log = BatchLog(spark, root)
+    entries = OnceTable(spark, f"{root}/entries", log, ["entry_id"], "load_date",
+                        "entry_id bigint, region string, chart_date string, file_id bigint, streams bigint, "
+                        "loaded_at timestamp_ntz, load_date date")
+    loads = OnceTable(spark, f"{root}/loads", log, ["batch_id", "region", "chart_date", "file_id"], "month",
+                      "batch_id bigint, region string, chart_date string, file_id bigint, total bigint, n bigint, "
+                      "first timestamp_ntz, day date, month date")
+    published = OnceTable(spark, f"{root}/published", log, ["batch_id", "region", "day"], "month", SMOOTHED_SCHEMA + ", month date")
+    numbered = F.lit(0).cast("bigint")
+    around = lambda days, before, after: (days.select("region", F.explode(F.sequence(
+        F.date_sub("day", before), F.date_add("day", after))).alias("day")).distinct().withColumn("month", F.trunc("day", "month")))
+
+    def totals(of: DataFrame) -> DataFrame:
+        kept = (of.groupBy("region", "day", "chart_date", "file_id")
+                .agg(F.sum("total").alias("total"), F.sum("n").alias("n"), F.min("first").alias("first"))
+                .groupBy("region", "day", "chart_date").agg(F.max(F.struct("first", "file_id", "total", "n")).alias("kept")))
+        return (kept.where("kept.n > 0").groupBy("region", "day").agg(F.sum("kept.total").alias("total_streams"))
+                .withColumn("dnum", day_number(F.col("day"))))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if log.done(batch_id):
+            return
+        rows = (batch.where((F.col("chart") == "top") & F.col("region").isNotNull() & chart_day(F.col("chart_date")).isNotNull())
+                .withColumn("load_date", F.to_date("loaded_at")))
+        day = chart_day(F.col("chart_date"))
+        new = (entries.add(rows, batch_id).groupBy("region", "chart_date", "file_id")
+               .agg(F.coalesce(F.sum("streams"), numbered).alias("total"), F.count("streams").alias("n"), F.min("loaded_at").alias("first"))
+               .select("*", F.lit(batch_id).cast("bigint").alias("batch_id"), day.alias("day"), F.trunc(day, "month").alias("month")))
+        new = loads.add(new, batch_id)
+        touched = new.select("region", "day").distinct()
+        keys = ["region", "day", "month"]
+        known = loads.read().unionByName(new).join(around(touched, 6, 6), keys, "left_semi")
+        means = rolling_7d(totals(known), ["region"], "total_streams").select("region", "day", "total_streams", "rolling_7d")
+        changed = around(touched, 0, 6).join(means, ["region", "day"], "left").join(touched.withColumn("own", F.lit(True)), ["region", "day"], "left")
+        published.add(changed.where("own OR total_streams IS NOT NULL").withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        log.commit(batch_id)
+        compact_now(batch_id, compact_every, entries, loads, published)
+
+    _run(read_stream(spark, source, ENTRY_SCHEMA, max_files), root, handle)
+    newest = top_k(published.read(), ["region", "day"], [F.desc("batch_id")], 1)
+    return newest.where("total_streams IS NOT NULL").select("region", "day", "total_streams", "rolling_7d")
+
+
 # --- hourly load monitor -------------------------------------------------------------------
 
 LOAD_RATE_SCHEMA = "batch_id bigint, window_start timestamp_ntz, n_rows bigint, n_entries bigint, n_files bigint"

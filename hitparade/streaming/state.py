@@ -19,24 +19,30 @@ from hitparade.sources.sinks import filesystem, exists, list_dirs, write_text
 
 
 class BatchLog:
+    """The finished micro-batches, each with the attempt that finished it.
+
+    Tables keep what an attempt wrote apart by its name, so rows of an attempt
+    that was stopped before its commit are never read, and the batch can be run again.
+    """
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.attempt = uuid.uuid4().hex[:8]
 
     def done(self, batch_id: int) -> bool:
-        return exists(self.spark, f"{self.root}/_commits/{batch_id:012d}")
+        return batch_id in self.committed()
 
     def commit(self, batch_id: int) -> None:
-        write_text(self.spark, f"{self.root}/_commits/{batch_id:012d}", str(batch_id))
-
-    def committed(self) -> list[int]:
-        return sorted(int(n) for n in self._names())
+        write_text(self.spark, f"{self.root}/_commits/{batch_id:012d}-{self.attempt}", str(batch_id))
 
-    def _names(self) -> list[str]:
+    def committed(self) -> dict[int, str]:
+        """Batch -> attempt, in order."""
         fs, hpath, _ = filesystem(self.spark, f"{self.root}/_commits")
         if not fs.exists(hpath):
-            return []
-        return [s.getPath().getName() for s in fs.listStatus(hpath)]
+            return {}
+        names = sorted(s.getPath().getName() for s in fs.listStatus(hpath))
+        return {int(n[:12]): n[13:] for n in names}
 
 
 class OnceTable:
@@ -63,13 +69,13 @@ class OnceTable:
         return upto, f"{self.root}/batch={upto:012d}-compact"
 
     def _folders(self) -> list[str]:
-        done = set(self.log.committed())
+        done = self.log.committed()
         compacted = self._compaction()
         upto, out = (compacted[0], [compacted[1]]) if compacted else (-1, [])
         for name in list_dirs(self.spark, self.root):
             if name.startswith("batch=") and not name.endswith("-compact"):
-                batch = int(name[6:].split("-")[0])
-                if batch in done and batch > upto:
+                batch, attempt = name[6:].split("-")
+                if done.get(int(batch)) == attempt and int(batch) > upto:
                     out.append(f"{self.root}/{name}")
         return out
 
@@ -83,7 +89,7 @@ class OnceTable:
         done = self.log.committed()
         if not done:
             return
-        upto = done[-1]
+        upto = max(done)
         current = self._compaction()
         if current and current[0] >= upto:
             return
@@ -103,12 +109,15 @@ class OnceTable:
                 .option("basePath", self.root).parquet(*folders).select(*self.columns()))
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Write the rows whose keys are new; returns them (as written)."""
+        """Write the rows whose keys are new; returns them (as written).
+
+        Rows are arranged by partition and key first, so that each task writes to few folders.
+        """
         rows = rows.dropDuplicates(self.keys)
         touched = rows.select(self.part).distinct()
         present = self.read().join(touched, self.part, "left_semi").select(*self.keys)
         new = rows.join(present, self.keys, "left_anti")
-        folder = f"{self.root}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        new.select(*self.columns()).write.partitionBy(self.part).parquet(folder)
+        folder = f"{self.root}/batch={batch_id:012d}-{self.log.attempt}"
+        new.select(*self.columns()).repartitionByRange(self.part, *self.keys).write.partitionBy(self.part).parquet(folder)
         return (self.spark.read.schema(self.schema).option("basePath", folder).parquet(folder)
                 .select(*self.columns()))

@@ -8,10 +8,12 @@ files have landed. The final tables must equal the batch definitions.
 from datetime import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window, functions as F
 
 from hitparade.plans import delivery, history, streams
 from hitparade.streaming import jobs
+from hitparade.streaming.state import BatchLog
 from tests.conftest import duck
 from tests.rowcompare import assert_same
 
@@ -128,3 +130,44 @@ def test_compacted_state_gives_the_same_results(spark, sf001, entries, scratch_d
     assert_same(got.toPandas(), duck(sf001, streams.STREAMING_DAILY_REGION_STREAMS_SQL))
     tiles = jobs.live_overview(spark, src, f"{scratch_dir}/tiles", max_files=1, compact_every=2)
     assert_same(tiles.toPandas(), duck(sf001, streams.STREAMING_OVERVIEW_SQL))
+
+
+@pytest.mark.parametrize("order", ["loaded_at", "-unix_micros(CAST(loaded_at AS TIMESTAMP))", "xxhash64(entry_id, title)"],
+                         ids=["in order", "newest first", "mixed"])
+def test_smoothed_streams_are_corrected_by_late_rows_and_reloads(spark, sf001, entries, scratch_dir, order):
+    src = landing(spark, land(entries, f"{scratch_dir}/slices", 4, [F.expr(order)]), f"{scratch_dir}/in", 4)
+    got = jobs.region_streams_smoothed(spark, src, f"{scratch_dir}/state", max_files=1, compact_every=3)
+    assert_same(got.toPandas(), duck(sf001, streams.STREAMING_REGION_STREAMS_SMOOTHED_SQL))
+
+
+def test_a_reload_without_streams_takes_a_day_away(spark, scratch_dir):
+    columns = "entry_id, chart_date, region, chart, streams, file_id, loaded_at"
+    row = lambda n, day, streams, file_id, loaded: (n, f"2024-01-{day:02}", "Peru", "top", streams, file_id, datetime(2024, 2, loaded))
+    first = [row(n, n, 10 * n, 1, 1) for n in range(1, 9)]
+    reload = [row(20, 3, None, 2, 5), row(21, 8, 7, 3, 5)]
+    for k, rows in enumerate((first, reload)):
+        df = spark.createDataFrame([dict(zip(columns.split(", "), r)) for r in rows], jobs.ENTRY_SCHEMA)
+        df.coalesce(1).write.parquet(f"{scratch_dir}/in/{k}")
+        got = jobs.region_streams_smoothed(spark, f"{scratch_dir}/in/*", f"{scratch_dir}/state")
+        found = {r.day.day: (r.total_streams, r.rolling_7d) for r in got.collect()}
+        assert found == ({n: (10 * n, {7: 40.0, 8: 50.0}.get(n)) for n in range(1, 9)} if k == 0 else
+                         {n: (7 if n == 8 else 10 * n, None) for n in range(1, 9) if n != 3})
+
+
+@pytest.mark.parametrize("job,sql", [
+    (jobs.region_streams_smoothed, streams.STREAMING_REGION_STREAMS_SMOOTHED_SQL), (jobs.entry_dedup, streams.STREAMING_ENTRY_DEDUP_SQL),
+    (jobs.load_rate, streams.STREAMING_LOAD_RATE_SQL)], ids=["smoothed", "dedup", "load rate"])
+def test_a_stop_just_before_a_commit_repeats_nothing(spark, sf001, entries, scratch_dir, monkeypatch, job, sql):
+    src = landing(spark, land(entries, f"{scratch_dir}/slices", 3, ["entry_id"]), f"{scratch_dir}/in", 3)
+    commit = BatchLog.commit
+
+    def stopping(self, batch_id):
+        if batch_id == 1:
+            raise RuntimeError("stopped")
+        commit(self, batch_id)
+
+    monkeypatch.setattr(BatchLog, "commit", stopping)
+    with pytest.raises(StreamingQueryException):
+        job(spark, src, f"{scratch_dir}/state", max_files=1)
+    monkeypatch.setattr(BatchLog, "commit", commit)
+    assert_same(job(spark, src, f"{scratch_dir}/state", max_files=1).toPandas(), duck(sf001, sql))
