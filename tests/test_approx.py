@@ -4,9 +4,11 @@ import math
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-
+from hitparade.operators.history import with_day
 from hitparade.plans import dashboard
+from hitparade.plans.cleaned import clean_entries
 from hitparade.plans.sqlparts import with_clean
 from tests.conftest import duck
 
@@ -77,3 +79,20 @@ def test_heavy_hitters_on_a_skewed_column(spark):
     df = spark.createDataFrame(rows, "v string").repartition(7)
     got = {r["v"]: r["est_rows"] for r in heavy_hitters(df, "v", 0.02).collect()}
     assert got == {"hot": 3000, **{f"warm{i}": 200 for i in range(5)}}
+
+
+@pytest.mark.parametrize("part", [1, 3])
+def test_frequent_titles_of_any_days_from_stored_summaries(spark, sf01, scratch_dir, part):
+    from hitparade.operators.approx import daily_title_summaries, titles_of_days
+
+    clean = clean_entries(spark, sf01)
+    daily_title_summaries(clean).write.parquet(f"{scratch_dir}/summaries")
+    days = spark.read.parquet(f"{scratch_dir}/summaries")
+    stored = sorted(r.day for r in days.select("day").collect())
+    first, last = stored[0], stored[len(stored) // part - 1]
+    days = days.where(F.col("day").between(first, last))
+    got = {r.title: r.est_rows for r in titles_of_days(days, 0.005).collect()}
+    rows = with_day(clean).where(F.col("day").between(first, last) & F.col("title").isNotNull())
+    exact, n = {r.title: r["count"] for r in rows.groupBy("title").count().collect()}, rows.count()
+    assert {t for t, c in exact.items() if c >= 0.005 * n} <= set(got) and got
+    assert all(abs(got[t] - exact[t]) <= 0.001 * n and exact[t] >= 0.003 * n for t in got)
