@@ -20,7 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitparade.llm.components import components
@@ -158,13 +158,13 @@ def similar_texts(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFra
     """
     sets = stored(described(docs, width, percent), "shingle-sets")
     same = sets.filter("n_shingles > 0").groupBy("key", "key2", "n_shingles").agg(F.min("doc_id").alias("class"))
-    # Lists of ids and of shared signatures are written before they are joined, so that Spark
-    # knows their size and shuffles the far larger other side only where it must.
+    # The list of ids is written before it is joined, so that Spark knows its size and
+    # shuffles the far larger other side only where it must.
     classes = stored(same.select(F.col("class").alias("doc_id")).distinct(), "classes")
     firsts = sets.join(classes, "doc_id", "left_semi").select("doc_id", F.explode("signatures").alias("signature"))
-    shared = stored(firsts.groupBy("signature").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-                    .filter("pivot < last").drop("last"), "shared-signatures")
-    members = stored(firsts.join(shared, "signature").distinct(), "shingle-buckets")
+    bucket = Window.partitionBy("signature")
+    members = stored(firsts.select("signature", "doc_id", F.min("doc_id").over(bucket).alias("pivot"), F.max("doc_id").over(bucket).alias("last"))
+                     .filter("pivot < last").drop("last").distinct(), "shingle-buckets")
     sketches = stored(sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
                       .select("doc_id", "n_shingles", "sketch", "folded").dropDuplicates(["doc_id"]), "sketches")
     pairs = stored(plausible(members.filter("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
