@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,9 +25,9 @@ LEARNED_PAGES = 1000
 
 _PART = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|title|textarea|svg|iframe|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<[!?/][^>]*>|([^<]+|<)", re.I | re.S)
+    r"|<(script|style|template|noscript|title|textarea|svg|iframe|select)\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][^\s/<>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<[!?/][^<>]*>|([^<]+|<)", re.I | re.S)
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong "
                     "sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -36,6 +37,11 @@ _FURNITURE = frozenset("nav footer aside form button dialog menu head".split())
 _FURNITURE_WORD = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|comments?|sidebar|side|related|share|social|nav|"
                    r"navigation|menu|breadcrumbs?|footer|newsletter|subscribe|popup|modal|complementary|contentinfo)")
 _FURNITURE_NAME = re.compile(rf"{_FURNITURE_WORD}(?:[_-]+{_FURNITURE_WORD})*", re.I)
+# Words that name furniture wherever they stand in a name, unless it says that something lacks it or has it inside.
+_FURNITURE_PART = frozenset("ad ads advert adverts advertisement advertising sponsored comment comments sidebar menu nav navbar navigation "
+                            "footer cookie cookies newsletter breadcrumb breadcrumbs".split())
+_ABOUT_OTHERS = frozenset("no not non has have with without hide hidden wrap wrapper layout page".split())
+_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NAMES = re.compile(r"([^\s\"'=/]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
 # Elements that are no furniture whatever they are named.
 _NEVER_FURNITURE = frozenset("html body h1 h2 h3 h4 h5 h6".split())
@@ -50,9 +56,18 @@ class _Element:
     words: int
 
 
+def names_furniture(name: str) -> bool:
+    """Whether a name is one of furniture: "side", "social-share" and "main-menu" are, "side-effects" and "no-sidebar" are not."""
+    if _FURNITURE_NAME.fullmatch(name):
+        return True
+    words = [w.lower() for w in _PARTS.findall(name)]
+    return (not _FURNITURE_PART.isdisjoint(words) or words[:1] == ["related"]) and _ABOUT_OTHERS.isdisjoint(words)
+
+
+@lru_cache(maxsize=10_000)
 def named_furniture(attributes: str) -> bool:
-    """Whether a whole class, id or role consists of words for furniture: "ad" and "social-share" do, "no-sidebar" does not."""
-    return any(_FURNITURE_NAME.fullmatch(name) for m in _NAMES.finditer(attributes) if m[1].lower() in ("class", "id", "role")
+    """Whether a class, id or role names furniture."""
+    return any(names_furniture(name) for m in _NAMES.finditer(attributes) if m[1].lower() in ("class", "id", "role")
                for name in (m[2] or m[3] or m[4] or "").split())
 
 
@@ -66,6 +81,7 @@ def parts(page: str) -> list[tuple[str, str, bool, bool]]:
     open_tags: list[_Element] = []
     mains: list[_Element] = []
     forms: list[_Element] = []
+    open_names: Counter[str] = Counter()
     words = main = 0
 
     def close(depth: int) -> list[_Element]:
@@ -73,6 +89,7 @@ def parts(page: str) -> list[tuple[str, str, bool, bool]]:
         closed = open_tags[depth:]
         del open_tags[depth:]
         for one in closed:
+            open_names[one.name] -= 1
             one.words = words - one.words
             main -= one.name in _MAIN
         return closed
@@ -84,7 +101,8 @@ def parts(page: str) -> list[tuple[str, str, bool, bool]]:
         elif m[3]:
             name, opened, closed = m[3].lower(), None, []
             if m[2]:
-                closed = close(next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i].name == name), len(open_tags)))
+                if open_names[name] > 0:
+                    closed = close(next(i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i].name == name))
             elif name not in _VOID and not m[4].endswith("/"):
                 if name == "p" and open_tags and open_tags[-1].name == "p":  # a paragraph ends the one before it
                     closed = close(len(open_tags) - 1)
@@ -92,6 +110,7 @@ def parts(page: str) -> list[tuple[str, str, bool, bool]]:
                 opened = _Element(name, open_tags[-1] if open_tags else None, named,
                                   named or name in _FURNITURE or (name == "header" and not main), words)
                 open_tags.append(opened)
+                open_names[name] += 1
                 main += name in _MAIN
                 if name in _MAIN or name == "form":
                     (forms if name == "form" else mains).append(opened)

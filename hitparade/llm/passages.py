@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hitparade.llm.wordhash import texts_of, word_hashes
 
@@ -91,9 +92,13 @@ class PassageModel:
 
 
 def fit(bags: list[np.ndarray], labels: list[int], epochs: int = 30, rate: float = 0.01, seed: int = 5) -> PassageModel:
-    """Learn from each document's passage features and its 0 or 1; without both labels the model stays untrained."""
+    """Learn from each document's passage features and its 0 or 1.
+
+    Where all labels are equal every document scores as they say, without any 0.5.
+    """
     model, rng = PassageModel(seed), np.random.default_rng(seed)
     if len(set(labels)) < 2:
+        model.weights |= {"c": np.zeros(HIDDEN), "d": np.array([{0: -30.0, 1: 30.0}[labels[0]] if labels else 0.0])}
         return model
     y, step = np.array(labels, np.float64), 0
     first = {k: np.zeros_like(v) for k, v in model.weights.items()}
@@ -147,5 +152,4 @@ def scored(docs: DataFrame, model: PassageModel, keep: list[Column]) -> DataFram
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(scores, pa.float64())], [*kept.schema.names, "score"])
 
     rows = docs.select(*keep, F.col("text").alias("__text"))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "__text")
-    return rows.mapInArrow(run, f"{fields}, score double")
+    return rows.mapInArrow(run, StructType([f for f in rows.schema if f.name != "__text"]).add("score", "double"))

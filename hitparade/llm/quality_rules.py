@@ -169,5 +169,6 @@ def fit_measured(measured: DataFrame) -> RuleModel:
 
 def keep_good(docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
     """The documents that the votes judge good, short ones too, with their own columns."""
-    measured = measures(docs, text)
-    return judged(measured, fit_measured(measured)).filter(F.col("posterior") >= threshold).select(*docs.columns)
+    whole = docs.select(F.col(text).alias("text"), F.struct(*docs.columns).alias("document"))  # no column can clash with the rules' own
+    measured = measures(whole)
+    return judged(measured, fit_measured(measured)).filter(F.col("posterior") >= threshold).select("document.*")
