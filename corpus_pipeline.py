@@ -9,6 +9,7 @@ session's shared work folder, so a lost executor never costs earlier stages.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hitparade.llm import decontamination, packing, passages, quality_rules, set_join
 from hitparade.llm.storage import stored
@@ -28,7 +29,8 @@ def good_by_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     labels = passages.both_values(read_table(spark, sf_dir, "labels"), "quality")
     model = passages.fit(*passages.labelled_bags(read_table(spark, sf_dir, "documents"), labels, "quality"))
-    return passages.scored(docs, model, [docs[c] for c in docs.columns]).filter("score >= 0.3").select(*docs.columns)
+    whole = docs.select("text", F.struct(*docs.columns).alias("document"))  # a column named score stays the document's
+    return passages.scored(whole, model, [F.col("document")]).filter("score >= 0.3").select("document.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
