@@ -2,8 +2,9 @@
 
 Windows of words are hashed through fixed masks that leave some positions
 out, so a replaced word spoils only the windows whose mask reads it. Equal
-hashes of a document and a benchmark item are seeds; around each seed the two
-texts are compared word by word on the same alignment, and the best stretch
+hashes of a document and a benchmark item are seeds. They are joined without
+their texts; only documents with a seed are read again. On each alignment that
+the seeds give, the two texts are compared word by word, and the best stretch
 (a point for an equal word, two off for a different one) must be long enough.
 Of a short item four in five words must be equal instead.
 """
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitparade.llm.columns import let
+from hitparade.llm.storage import stored
 
 # Positions read (1) and skipped (0) by each mask.
 MASKS = ("1110111", "11010111", "110010111")
@@ -31,9 +33,9 @@ LEAST_SCORE = 10
 # Items this much longer than the least score reach it with two words replaced; shorter ones are short items.
 ROOM = 6
 
-# Benchmark windows sent to every executor at most (about 100 bytes each, so
-# 100 MB); a larger benchmark is joined by shuffling.
-BROADCAST_WINDOWS = 1_000_000
+# Hashes of documents are first looked up in this many bits (8 MB), one for each
+# remainder of a benchmark hash; the few that pass go on to the join.
+BITS = 1 << 26
 
 
 def plain_words(text: Column) -> Column:
@@ -57,6 +59,16 @@ def seeds(texts: DataFrame, tokens: str, masks: tuple[str, ...]) -> DataFrame:
     return rows.select(*kept, "__at", F.explode(hashes).alias("__hash"))
 
 
+def occurring(known: DataFrame) -> Column:
+    """Whether a benchmark hash may equal ``__hash``: always true for one that occurs, and for few others."""
+    place = F.pmod("__hash", F.lit(BITS))
+    word, bit = F.shiftright(place, 6), F.pmod(place, F.lit(64)).cast("int")
+    marked = known.groupBy(word.alias("id")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    every = known.sparkSession.range(BITS // 64).join(marked, "id", "left")
+    row = F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits"))))
+    return F.getbit(every.agg(row["bits"]).scalar()[word.cast("int")], bit) == 1
+
+
 def stretch(equal: Column) -> Column:
     """Best sum over a contiguous stretch: +1 per true, -2 per false."""
     start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("best"))
@@ -77,25 +89,29 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     count with four in five words equal. Null and empty texts share nothing;
     repeated rows count once.
     """
-    items = benchmark.select(F.col(item_id).alias("item_id"), plain_words(F.col(text)).alias("__item"))
-    items = items.withColumn("__short", F.size("__item") < least_score + ROOM)
-    known = (seeds(items.filter("not __short"), "__item", MASKS).union(seeds(items.filter("__short"), "__item", SHORT_MASKS))
-             .filter("__hash is not null").withColumnRenamed("__at", "__item_at").distinct())
-    if known.count() <= BROADCAST_WINDOWS:
-        known = F.broadcast(known)
+    items = benchmark.select(F.col(item_id).alias("item_id"), plain_words(F.col(text)).alias("__item")).distinct()
+    items = items.withColumns({"__size": F.size("__item"), "__short": F.size("__item") < least_score + ROOM})
+    known = stored(seeds(items.filter("not __short"), "__item", MASKS).union(seeds(items.filter("__short"), "__item", SHORT_MASKS))
+                   .filter("__hash is not null")
+                   .select("item_id", "__size", F.col("__at").alias("__item_at"), "__hash").distinct(), "benchmark-windows")
     texts = docs.select(F.col(doc_id).alias("doc_id"), plain_words(F.col(text)).alias("__doc"))
     shift = F.col("__at") - F.col("__item_at")
+    hits = stored(seeds(texts, "__doc", MASKS + SHORT_MASKS).select("doc_id", "__at", "__hash").filter(occurring(known))
+                  .join(known, "__hash").select(F.col("doc_id").alias("__id"), F.col("item_id").alias("__of"),
+                                                F.col("__size").alias("__length"), shift.alias("__shift")).distinct(), "benchmark-hits")
+    same_doc = F.col("doc_id").eqNullSafe(F.col("__id"))
     # the document's words beside the item's: the item may begin before the document does
-    beside = F.slice("__doc", F.greatest(shift, F.lit(0)) + 1, F.size("__item") + F.least(shift, F.lit(0)))
-    item = F.slice("__item", F.greatest(-shift, F.lit(0)) + 1, F.size("__item"))
+    beside = F.slice("__doc", F.greatest("__shift", F.lit(0)) + 1, F.col("__length") + F.least("__shift", F.lit(0)))
+    item = F.slice("__item", F.greatest(-F.col("__shift"), F.lit(0)) + 1, F.size("__item"))
     # how many words of a short item must be equal
     needed = F.when(F.col("__short"), F.ceil(F.size("__item") * 4 / 5))
-    hits = (seeds(texts, "__doc", MASKS + SHORT_MASKS).join(known, "__hash")
-            .select("doc_id", "item_id", shift.alias("__shift"), beside.alias("__beside"), item.alias("__item"), needed.alias("__needed")))
+    hit_docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("__text")).join(hits.select("__id").distinct(), same_doc, "left_semi")
+    aligned = (hit_docs.select("doc_id", plain_words(F.col("__text")).alias("__doc")).join(hits, same_doc)
+               .select("doc_id", "__of", "__length", "__shift", beside.alias("__beside"))
+               .join(items, F.col("__of").eqNullSafe(F.col("item_id")) & (F.col("__length") == F.col("__size")))
+               .select("doc_id", "item_id", "__beside", item.alias("__item"), needed.alias("__needed")))
     equal = F.zip_with("__beside", "__item", lambda a, b: F.coalesce(a == b, F.lit(False)))
-    return (hits.groupBy("doc_id", "item_id", "__shift")
-            .agg(F.first(F.struct("__beside", "__item", "__needed")).alias("__hit")).select("doc_id", "item_id", "__hit.*")
-            .select("doc_id", "item_id", "__needed", equal.alias("__equal"))
+    return (aligned.select("doc_id", "item_id", "__needed", equal.alias("__equal"))
             .select("doc_id", "item_id", stretch(F.col("__equal")).alias("overlap"),
                     (F.size(F.filter("__equal", lambda same: same)) >= F.col("__needed")).alias("__enough"))
             .filter((F.col("overlap") >= least_score) | F.col("__enough"))
