@@ -9,7 +9,8 @@ back. The prediction mixes all depths by these weights.
 Documents are dealt into blocks of similar size. A block sends the byte runs
 and words that it needs, each once, to the task that owns them; that task adds
 up the training counts of all blocks and answers. No task or driver ever holds
-the whole vocabulary.
+the whole vocabulary. Only the nodes of contexts of up to two bytes, whose
+number has a fixed bound, pass through the driver.
 """
 
 from __future__ import annotations
@@ -69,10 +70,17 @@ def chunks(table: pa.Table) -> Iterator[tuple[list, list[bool], list[bytes]]]:
         yield names, flags, texts
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order of appearance, and the place of each key among them."""
+    at, found = pd.factorize(keys)
+    return found, at
+
+
 def tally(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, and the sum of their counts."""
-    found, at = np.unique(np.concatenate(keys), return_inverse=True)
-    return found, np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
+    found, at = distinct(np.concatenate(keys))
+    order = np.argsort(found)
+    return found[order], np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)[order]
 
 
 def steps(keys: np.ndarray) -> bytes:
@@ -81,10 +89,10 @@ def steps(keys: np.ndarray) -> bytes:
 
 
 def owner(keys: np.ndarray, words: bool, owners: int) -> np.ndarray:
-    """The task that owns a word, or a byte run by its two latest bytes of context."""
+    """The task that owns a word, or a byte run by its three latest bytes of context."""
     if words:
         return (keys % np.uint64(owners)).astype(np.int64)
-    return (keys >> (8 * (DEPTH - 1))) * 40503 % 65521 % owners
+    return (keys >> (8 * (DEPTH - 2))) * 2654435761 % 4294967291 % owners
 
 
 def needs(table: pa.Table) -> dict[str, tuple[np.ndarray, np.ndarray]]:
@@ -124,14 +132,14 @@ def weighed(zeros: np.ndarray, ones: np.ndarray, deeper: np.ndarray) -> tuple[np
 
 
 def tree(keys: np.ndarray, counts: np.ndarray) -> list[dict[str, np.ndarray]]:
-    """Nodes from the deepest contexts up to those of two bytes; ``up`` leads from the level below (first: from keys x 8 choices)."""
+    """Nodes from the deepest contexts up to those of three bytes; ``up`` leads from the level below (first: from keys x 8 choices)."""
     symbol, context = keys & 255, keys >> 8
     ids = np.concatenate([context << 8 | 1 << i | symbol >> (8 - i) for i in range(8)])
     bits = np.concatenate([symbol >> (7 - i) & 1 for i in range(8)])
     zeros, ones, deeper = np.tile(counts, 8) * (1 - bits), np.tile(counts, 8) * bits, None
     levels = []
-    for _ in range(DEPTH, 1, -1):
-        found, up = np.unique(ids, return_inverse=True)
+    for _ in range(DEPTH, 2, -1):
+        found, up = distinct(ids)
         add = lambda x: np.bincount(up, x, len(found))
         zeros, ones = add(zeros), add(ones)
         if deeper is None:
@@ -143,20 +151,23 @@ def tree(keys: np.ndarray, counts: np.ndarray) -> list[dict[str, np.ndarray]]:
     return levels
 
 
-def roots(rows: list) -> np.ndarray:
-    """For each latest byte and choice: what to add to and multiply with the deeper prediction, and what stands without one."""
-    zeros, ones, deeper = (np.zeros((256, 256)) for _ in range(3))
-    for at, n0, n1, log in rows:
-        zeros[at >> 8, at & 255], ones[at >> 8, at & 255], deeper[at >> 8, at & 255] = n0, n1, log
+def roots(at: np.ndarray, zeros: np.ndarray, ones: np.ndarray, deeper: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of two-byte contexts in order, each with what to add to and multiply with the deeper prediction, and what stands without one."""
+    order = np.argsort(at)
+    at, zeros, ones, deeper = at[order], zeros[order], ones[order], deeper[order]
     log, stop = weighed(zeros, ones, deeper)
-    _, first = weighed(zeros.sum(0), ones.sum(0), log.sum(0))
-    here, none = (ones + 0.5) / (zeros + ones + 1), (ones.sum(0) + 0.5) / (zeros.sum(0) + ones.sum(0) + 1)
-    seen = zeros + ones > 0
-    alone = np.where(seen, first * none + (1 - first) * here, none)
-    return np.stack([first * none + (1 - first) * stop * here, (1 - first) * (1 - stop), alone])
-
-
-def predictions(keys: np.ndarray, counts: np.ndarray, top: np.ndarray) -> np.ndarray:
+    latest = at >> 16 << 8 | at & 255
+    zeros1, ones1, deeper1 = (np.bincount(latest, x, 1 << 16).reshape(256, 256) for x in (zeros, ones, log))
+    log1, stop1 = weighed(zeros1, ones1, deeper1)
+    _, first = weighed(zeros1.sum(0), ones1.sum(0), log1.sum(0))
+    here, none = (ones1 + 0.5) / (zeros1 + ones1 + 1), (ones1.sum(0) + 0.5) / (zeros1.sum(0) + ones1.sum(0) + 1)
+    add, times = (first * none + (1 - first) * stop1 * here).ravel()[latest], ((1 - first) * (1 - stop1)).ravel()[latest]
+    alone = np.where(zeros1 + ones1 > 0, first * none + (1 - first) * here, none).ravel()[latest]
+    here = (ones + 0.5) / (zeros + ones + 1)
+    return at, np.stack([add + times * stop * here, times * (1 - stop), np.where(zeros + ones > 0, add + times * here, alone)])
+
+
+def predictions(keys: np.ndarray, counts: np.ndarray, top: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Log10 probability of each run's last byte after the others; contexts never seen leave it to the next shorter one."""
     levels = tree(keys, counts)
     at, path = np.arange(8 * len(keys)), []
@@ -169,8 +180,8 @@ def predictions(keys: np.ndarray, counts: np.ndarray, top: np.ndarray) -> np.nda
         here = (ones + 0.5) / (zeros + ones + 1)
         value = np.where(known, stop * here + (1 - stop) * value, here)
         known = zeros + ones > 0
-    latest, node = np.tile(keys >> 8 * DEPTH, 8), path[-1][0]["ids"][path[-1][1]] & 255
-    add, times, alone = top[:, latest, node]
+    last = path[-1][0]["ids"]
+    add, times, alone = top[1][:, np.searchsorted(top[0], last >> 16 << 8 | last & 255)[path[-1][1]]]
     one = np.where(known, add + times * value, alone)
     bits = np.concatenate([(keys & 255) >> (7 - i) & 1 for i in range(8)])
     return np.log10(np.where(bits == 1, one, 1 - one)).reshape(8, -1).sum(0)
@@ -191,15 +202,16 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
                         F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"))
 
     def ask(table: pa.Table) -> pa.Table:
-        found, rows = needs(table), []
-        to = {kind: owner(keys, kind == "words", blocks) for kind, (keys, _) in found.items()}
-        for one in range(blocks):
-            row = {"block": table.column("block")[0].as_py(), "owner": one}
-            for kind, (keys, counts) in found.items():
-                mine = to[kind] == one
-                row |= {kind: steps(keys[mine]), f"{kind}_n": counts[mine].astype("<i8").tobytes()}
-            rows.append(row)
-        return pa.Table.from_pylist(rows, pa.schema([("block", pa.int32()), ("owner", pa.int32()), *(
+        found, block = needs(table), table.column("block")[0].as_py()
+        rows: dict[int, dict] = {}
+        for kind, (keys, counts) in found.items():
+            to = owner(keys, kind == "words", blocks)
+            order = np.argsort(to, kind="stable")
+            owners, starts = np.unique(to[order], return_index=True)
+            for one, k, n in zip(owners.tolist(), np.split(keys[order], starts[1:]), np.split(counts[order].astype("<u4"), starts[1:])):
+                row = rows.setdefault(one, {"block": block, "owner": one, "runs": b"", "runs_n": b"", "words": b"", "words_n": b""})
+                row |= {kind: steps(k), f"{kind}_n": n.tobytes()}
+        return pa.Table.from_pylist(list(rows.values()), pa.schema([("block", pa.int32()), ("owner", pa.int32()), *(
             (c, pa.binary()) for c in ("runs", "runs_n", "words", "words_n"))]))
 
     asked = stored(dealt.groupBy("block").applyInArrow(
@@ -212,23 +224,23 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
         return [np.cumsum(x, dtype=x.dtype) for x in arrays(table, name, kind)]
 
     def latest(table: pa.Table) -> pa.Table:
-        keys, counts = tally(keys_of(table, "runs", "<i8"), arrays(table, "runs_n", "<i8"))
+        keys, counts = tally(keys_of(table, "runs", "<i8"), arrays(table, "runs_n", "<u4"))
         level = tree(keys, counts)[-1]
-        at, up = np.unique(level["ids"] >> 16 << 8 | level["ids"] & 255, return_inverse=True)
+        at, up = distinct(level["ids"] >> 16 << 8 | level["ids"] & 255)
         return pa.table({"at": at, **{c: np.bincount(up, level[c], len(at)) for c in ("zeros", "ones", "log")}})
 
     sums = (asked.select("owner", "runs", "runs_n").groupBy("owner").applyInArrow(latest, "at long, zeros double, ones double, log double")
-            .groupBy("at").agg(F.sum("zeros"), F.sum("ones"), F.sum("log")))
-    top = roots(sums.collect())  # at most 256 x 255 rows
+            .groupBy("at").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "log"))).toArrow())
+    top = roots(*(sums.column(c).to_numpy() for c in ("at", "zeros", "ones", "log")))
 
     def answer(table: pa.Table) -> pa.Table:
         out, known = {"block": table.column("block"), "owner": table.column("owner")}, {}
         for kind, form in (("runs", "<i8"), ("words", "<u8")):
             asked_for = keys_of(table, kind, form)
-            keys, counts = tally(asked_for, arrays(table, f"{kind}_n", "<i8"))
+            keys, counts = tally(asked_for, arrays(table, f"{kind}_n", "<u4"))
             values = predictions(keys, counts, top) if kind == "runs" else counts
             known[kind] = counts
-            out[kind] = pa.array([values[np.searchsorted(keys, k)].astype("<f8" if kind == "runs" else "<i8").tobytes()
+            out[kind] = pa.array([values[np.searchsorted(keys, k)].astype("<f4" if kind == "runs" else "<i8").tobytes()
                                   for k in asked_for], pa.binary())
         n = table.num_rows
         out |= {"total": pa.array([int(known["words"].sum())] * n), "distinct": pa.array([int((known["words"] > 0).sum())] * n)}
@@ -237,27 +249,32 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
     answers = stored(asked.groupBy("owner").applyInArrow(
         answer, "block int, owner int, runs binary, words binary, total long, distinct long"), "text-runs")
     per_owner = answers.groupBy("owner").agg(F.first("total").alias("total"), F.first("distinct").alias("distinct"))
-    total, distinct = (int(x or 0) for x in per_owner.agg(F.sum("total"), F.sum("distinct")).first())
+    total, distinct_words = (int(x or 0) for x in per_owner.agg(F.sum("total"), F.sum("distinct")).first())
 
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
-        replies, found, values = replies.sort_by("owner"), needs(table), {}
-        for kind, form in (("runs", "<f8"), ("words", "<i8")):
-            order = np.argsort(owner(found[kind][0], kind == "words", blocks), kind="stable")
-            values[kind] = np.empty(len(order), form)
-            values[kind][order] = np.concatenate(arrays(replies, kind, form))
-        index = pd.Index(found["runs"][0])
-        columns: dict[str, list] = {c: [] for c in ("doc_id", "n_tokens", "n_known", "base_score", "score")}
-        for names, _, texts in chunks(table):
-            keys, starts = runs(texts)
-            columns["doc_id"] += names
-            columns["score"] += np.add.reduceat(values["runs"][index.get_indexer(keys)], starts).tolist()
-            for text in texts:
-                seen = values["words"][np.searchsorted(found["words"][0], np.append(word_hashes(text), _END))]
-                columns["n_tokens"].append(len(seen))
-                columns["n_known"].append(int((seen > 0).sum()))
-                columns["base_score"].append(float(np.log10((seen + 1) / (total + distinct + 1)).sum()))
+        replies = replies.sort_by("owner")
+
+        def looked_up(keys: np.ndarray, kind: str, form: str) -> np.ndarray:
+            """What the owners answered for each key."""
+            found, at = distinct(keys)
+            values = np.empty(len(found), form)
+            values[np.lexsort((found, owner(found, kind == "words", blocks)))] = np.concatenate(arrays(replies, kind, form))
+            return values[at]
+
+        names, byte_runs, sizes, hashes = [], [], [], []
+        for some, _, texts in chunks(table):
+            names += some
+            byte_runs.append(runs(texts)[0])
+            sizes += map(len, texts)
+            hashes += [np.append(word_hashes(t), _END) for t in texts]
+        n_tokens = np.array(list(map(len, hashes)))
+        first, first_word = np.cumsum(sizes) - sizes, np.cumsum(n_tokens) - n_tokens
+        seen = looked_up(np.concatenate(hashes), "words", "<i8")
+        columns = {"doc_id": names, "n_tokens": n_tokens, "n_known": np.add.reduceat((seen > 0).astype(np.int64), first_word),
+                   "base_score": np.add.reduceat(np.log10((seen + 1) / (total + distinct_words + 1)), first_word),
+                   "score": np.add.reduceat(looked_up(np.concatenate(byte_runs), "runs", "<f4").astype(np.float64), first)}
         return pa.table({**{k: pa.array(v, pa.float64() if "score" in k else pa.int64()) for k, v in columns.items()},
-                         "train_tokens": pa.array([total] * len(columns["doc_id"]), pa.int64())})
+                         "train_tokens": pa.array([total] * len(names), pa.int64())})
 
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, "doc_id long, n_tokens long, n_known long, base_score double, score double, train_tokens long")

@@ -1,8 +1,10 @@
 """The training-data operators on small made-up rows: brute force, round trips, held-out accuracy and odd rows."""
 
+import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -200,10 +202,61 @@ def test_text_probability_counts_and_sums_to_one(docs):
         assert (got[k].n_tokens, got[k].train_tokens) == (len(own), total) and got[k].score < 0
         assert got[k].base_score == pytest.approx(base, rel=1e-6)
     keys = np.unique(np.concatenate([context_tree.runs([b"the cat \n"])[0], (context_tree.runs([b"the c"])[0][-1] >> 8 << 8) + np.arange(256)]))
-    top = np.stack([np.full((256, 256), 0.1), np.full((256, 256), 0.8), np.full((256, 256), 0.4)])
+    nodes = np.unique(np.concatenate([keys >> 32 << 8 | 1 << i | (keys & 255) >> (8 - i) for i in range(8)]))
+    top = nodes, np.repeat([[0.1], [0.8], [0.4]], len(nodes), axis=1)
     assert (10 ** context_tree.predictions(keys, np.ones(len(keys)), top)[np.isin(keys >> 8, context_tree.runs([b"the c"])[0][-1] >> 8)]).sum() == pytest.approx(1)
 
 
+def plain_tree_score(training: list[bytes], text: bytes) -> float:
+    """Log10 probability of a text, from one dictionary of all contexts."""
+    seen = defaultdict(lambda: [0, 0])
+
+    def choices(t: bytes):
+        t = b"\n" * context_tree.DEPTH + t
+        for at in range(context_tree.DEPTH, len(t)):
+            for i in range(8):
+                yield [(t[at - depth:at], 1 << i | t[at] >> (8 - i)) for depth in range(context_tree.DEPTH + 1)], t[at] >> (7 - i) & 1
+
+    for t in training:
+        for path, bit in choices(t):
+            for node in path:
+                seen[node][bit] += 1
+    below = defaultdict(list)
+    for context, node in seen:
+        if context:
+            below[context[1:], node].append((context, node))
+
+    @lru_cache(None)
+    def weigh(node) -> tuple[float, float]:
+        zeros, ones = seen[node]
+        own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.log(math.pi) - math.lgamma(zeros + ones + 1)
+        if len(node[0]) == context_tree.DEPTH:
+            return own, 1.0
+        total = np.logaddexp(own, sum(weigh(n)[0] for n in below[node])) - math.log(2)
+        return total, math.exp(own - math.log(2) - total)
+
+    score = 0.0
+    for path, bit in choices(text):
+        known = [n for n in path if n in seen] or path[:1]
+        one = None
+        for node in reversed(known):
+            zeros, ones = seen.get(node, (0, 0))
+            here = (ones + 0.5) / (zeros + ones + 1)
+            stop = weigh(node)[1] if node in seen else 1.0
+            one = here if one is None else stop * here + (1 - stop) * one
+        score += math.log10(one if bit else 1 - one)
+    return score
+
+
+def test_text_probability_equals_a_plain_tree(spark, monkeypatch):
+    monkeypatch.setattr(context_tree, "BLOCK_BYTES", 300)  # several blocks and owners
+    texts = {k: " ".join(prose(k, 12).split()) for k in range(8)} | {8: None, 9: "the the the", 10: "Ünï 水 qqqq"}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in context_tree.text_scores(rows, F.col("doc_id") % 3 != 1).collect()}
+    training = [context_tree.coded(t) for k, t in texts.items() if k % 3 != 1]
+    assert got == {k: pytest.approx(plain_tree_score(training, context_tree.coded(t)), rel=1e-5) for k, t in texts.items()}
+
+
 PAGE = ('<html><head><title>T</title><script>var a="</p> words words";</script></head><body><nav><ul><li><a href=x>Home page</a></li>'
         '<li><a href=y>All news</a></li></ul></nav><div class="ad">Buy this now</div><article><h1>Fish &amp; <i>chips</i></h1><p>One  two\n three '
         'four<br><p>Five six seven<div class="comments"><p>nice one</div></article><footer>Legal words</footer>')
