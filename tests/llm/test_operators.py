@@ -71,6 +71,26 @@ def test_benchmark_passages_are_found_with_replaced_words(spark, docs):
     assert {(r.doc_id, r.item_id): r.overlap for r in found.collect()} == {(20, 1): 30, (21, 1): 24}
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10485760", "-1"])
+def test_benchmark_joins_of_any_size_find_the_same(spark, broadcast_bytes):
+    """Also with null ids, two texts under one id, and a document that begins or ends inside an item."""
+    item, other = prose(80, 40), prose(81, 25)
+    rows = [(None, item), (1, prose(82, 60)), (1, other), (2, " ".join(item.split()[15:])), (3, " ".join(item.split()[:20]))]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (1, other), (None, other)], "item_id int, text string")
+    limits = [f"spark.sql.{kind}autoBroadcastJoinThreshold" for kind in ("", "adaptive.")]
+    before = [spark.conf.get(name, None) for name in limits]
+    try:
+        for name in limits:
+            spark.conf.set(name, broadcast_bytes)
+        found = {(r.doc_id, r.item_id): r.overlap for r in decontamination.contaminated(texts, items).collect()}
+        assert found == {(None, 1): 40, (1, 1): 25, (1, None): 25, (2, 1): 25, (3, 1): 20}
+        assert decontamination.contaminated(texts.limit(0), items).count() == decontamination.contaminated(texts, items.limit(0)).count() == 0
+    finally:
+        for name, value in zip(limits, before):
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def test_short_benchmark_items_are_found(spark):
     items = {1: prose(60, 15), 2: prose(61, 8), 3: prose(62, 5), 4: "two words"}
     changed = items[1].split()
