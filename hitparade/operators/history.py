@@ -12,12 +12,15 @@ lands in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from hitparade.functions.dates import chart_day
 
 CHART_DAY = ("chart_date", "region", "chart")
 
+# Rows are first looked up in this many bits, one for each remainder of a hash.
+BITS = 1 << 26
+
 
 def has_chart_day(df: DataFrame) -> Column:
     return F.col("chart_date").isNotNull() & F.col("region").isNotNull() & F.col("chart").isNotNull()
@@ -65,6 +68,53 @@ def clean_history(entries: DataFrame) -> DataFrame:
             .select(*columns))
 
 
+def split(rows: DataFrame, hashes: DataFrame, *keys: Column) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` none of whose ``keys`` is in the column ``hash`` of ``hashes``, and all others.
+
+    A few rows without such a key are among the others: the more hashes there
+    are, the more. What is broadcast for it is bounded however many there are.
+    """
+    def place(value: Column) -> tuple[Column, Column]:
+        bit = F.pmod(value, F.lit(BITS))
+        return F.shiftright(bit, 6), F.pmod(bit, F.lit(64)).cast("int")
+
+    word, bit = place(F.col("hash"))
+    marks = F.broadcast(hashes.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits")))
+    found = rows.withColumn("_found", F.lit(False))
+    for key in keys:
+        word, bit = place(key)
+        found = (found.withColumn("_word", word).join(marks, "_word", "left")
+                 .withColumn("_found", F.col("_found") | F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))).drop("_word", "_bits"))
+    return found.where("NOT _found").select(*rows.columns), found.where("_found").select(*rows.columns)
+
+
+def replaced_loads(entries: DataFrame) -> DataFrame:
+    """Per chart-day, every file but the one whose earliest ``loaded_at`` is latest (ties: larger file_id).
+
+    Reads only the key and load columns and combines them map-side, so a
+    chart-day holding a huge share of the rows costs one partial row per task.
+    """
+    loads = (entries.where(has_chart_day(entries))
+             .groupBy(*CHART_DAY, "file_id").agg(F.min("loaded_at").alias("_first")))
+    latest = Window.partitionBy(*CHART_DAY).orderBy(F.col("_first").desc(), F.col("file_id").desc())
+    return loads.withColumn("_n", F.row_number().over(latest)).where("_n > 1").select(*CHART_DAY, "file_id")
+
+
+def clean_stored_history(entries: DataFrame) -> DataFrame:
+    """The rows of ``clean_history`` for a large stored table, which is read several times instead of being shuffled.
+
+    Few rows have a copy or belong to a replaced load. Which they may be is
+    found from narrow columns first. Only those rows are shuffled whole; all
+    others stay in the task that reads them, in the order in which they are stored.
+    """
+    load = F.xxhash64(*CHART_DAY, "file_id")
+    replaced = replaced_loads(entries)
+    hashes = (duplicate_entries(entries).select(F.xxhash64("entry_id").alias("hash"))
+              .unionByName(replaced.select(load.alias("hash"))))
+    kept, unsure = split(entries, hashes, F.xxhash64("entry_id"), load)
+    return kept.unionByName(unsure.distinct().join(replaced, [*CHART_DAY, "file_id"], "left_anti"))
+
+
 def as_of(entries: DataFrame, as_of_ts) -> DataFrame:
     """The rows known at ``as_of_ts`` (loaded at or before it)."""
     return entries.where(F.col("loaded_at") <= F.lit(as_of_ts).cast("timestamp_ntz"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitparade.operators.history import clean_history
+from hitparade.operators.history import clean_history, clean_stored_history
 from hitparade.session import has_work_dir
 from hitparade.sources.materialized import materialize
 from hitparade.sources.tables import chart_entries, table_path
@@ -17,9 +17,7 @@ def clean_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     shared between jobs, and the clean history is computed as part of the
     calling job instead.
     """
-    def build() -> DataFrame:
-        return clean_history(chart_entries(spark, data_dir))
-
+    entries = chart_entries(spark, data_dir)
     if not has_work_dir(spark):
-        return build()
-    return materialize(spark, "clean_history", [table_path(data_dir, "chart_entries")], build)
+        return clean_history(entries)
+    return materialize(spark, "clean_history", [table_path(data_dir, "chart_entries")], lambda: clean_stored_history(entries))

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window, functions as F
 
 from hitparade.operators import corrections, ordering
-from hitparade.operators.history import clean_history
+from hitparade.operators.history import clean_history, clean_stored_history
 from hitparade.plans import dashboard, delivery
 from hitparade.sources.csv_file import read_csv, with_position
 from hitparade.sources.series_source import normal_series
@@ -122,3 +122,17 @@ def test_materialized_table_follows_its_source(spark, sf001, scratch_dir):
     assert fingerprint(spark, [source]) != before
     after = materialize(spark, "ids", [source], build).count()
     assert (first, again, after) == (100, 100, 150)
+
+
+def test_cleaning_a_stored_table_moves_only_rows_that_may_go(spark, scratch_dir):
+    """Made-up rows: one is stored twice, and the chart-day of region r3 was loaded again from file 99."""
+    rows = spark.range(0, 2000, 1, 4).selectExpr(
+        "id AS entry_id", "'2023-01-01' AS chart_date", "'r' || id % 7 AS region", "IF(id % 11 = 0, NULL, 'top') AS chart",
+        "IF(id = 1994, 99L, 1L) AS file_id", "timestamp_ntz '2023-01-02' + make_interval(0, 0, 0, 0, 0, 0, id) AS loaded_at")
+    rows.unionByName(rows.where("entry_id = 5")).write.parquet(f"{scratch_dir}/rows")
+    stored = spark.read.parquet(f"{scratch_dir}/rows")
+    found = [tuple(r) for r in clean_stored_history(stored).collect()]
+    assert sorted(found, key=repr) == sorted(map(tuple, clean_history(stored).collect()), key=repr)
+    left = set(found)
+    untouched = [r for r in map(tuple, stored.collect()) if r in left and r[0] != 5 and r[0] != 1994]
+    assert [r for r in found if r[0] != 5 and r[0] != 1994][:1000] == untouched[:1000]
