@@ -90,6 +90,14 @@ def test_one_file_gives_back_every_row(spark, scratch_dir):
         export_files.write_one_file(spark.createDataFrame(rows, schema), f"{scratch_dir}/out/charts.csv")
 
 
+def test_one_file_is_not_gathered_in_one_task(spark, scratch_dir, monkeypatch):
+    rows = spark.range(0, 1000, 1, 4).selectExpr("concat('é', id) AS title")
+    monkeypatch.setattr(type(rows), "repartition", None)
+    export_files.write_one_file(rows, f"{scratch_dir}/charts.csv")
+    with open(f"{scratch_dir}/charts.csv", encoding="utf-8") as written:
+        assert written.read().splitlines() == ['"title"', *(f'"é{n}"' for n in range(1000))]
+
+
 def test_the_whole_history_survives_small_splits(spark, sf001):
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "40000")
