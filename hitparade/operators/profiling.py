@@ -1,12 +1,14 @@
 """Table profiles: shape, per-column types and counts of present, missing and distinct values.
 
-Every profile is one aggregate over the table (a single scan with partial
-aggregation per task) whose one-row result is turned into one row per column
-with ``inline``; nothing is collected to the driver.
+Every profile but the distinct values is one aggregate over the table (a single
+scan with partial aggregation per task) whose one-row result is turned into one
+row per column with ``inline``; nothing is collected to the driver.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, functions as F
 
 from hitparade.functions.missing import is_missing
@@ -56,6 +58,11 @@ def missing_counts(df: DataFrame) -> DataFrame:
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:
-    """Number of different non-null values of each column, counted exactly."""
-    return _per_column(df, {"n_distinct": lambda f: F.count_distinct(col(f.name))},
-                       ["column_name", "n_distinct"])
+    """Number of different non-null values of each column, counted exactly.
+
+    Every column is read and counted by itself: a task then holds the values of
+    one column, where a common aggregate would hold a whole row for each.
+    """
+    counts = [df.agg(F.count_distinct(col(f.name)).alias("n_distinct")).select(F.lit(f.name).alias("column_name"), "n_distinct")
+              for f in df.schema.fields]
+    return reduce(DataFrame.unionByName, counts)
