@@ -188,12 +188,13 @@ def with_prev_rank(clean: DataFrame) -> DataFrame:
     """Rows with track, region, chart, rank and a day, plus the track's best rank the day before.
 
     The best rank per track, chart and day is an aggregate (combined
-    map-side), shifted one day and joined back; no window has to hold all
-    rows of a track, however often it appears.
+    map-side) that is joined back; no window has to hold all rows of a track,
+    however often it appears. Days are shifted before the aggregate, so its
+    result lies where the join needs it and isn't shuffled again.
     """
     rows = dated(clean, *TRACK_CHART, "rank")
-    best = (rows.groupBy(*TRACK_CHART, "dnum").agg(F.min("rank").alias("prev_rank"))
-            .withColumn("dnum", F.col("dnum") + 1))
+    best = (rows.withColumn("dnum", F.col("dnum") + 1)
+            .groupBy(*TRACK_CHART, "dnum").agg(F.min("rank").alias("prev_rank")))
     return rows.join(best, [*TRACK_CHART, "dnum"], "left")
 
 

@@ -1,5 +1,6 @@
 """Physical plans: pushdown, single scans, no Python in hot paths, no single-task windows."""
 
+from hitparade.operators.tracks import with_prev_rank
 from hitparade.plans import charts, dashboard, delivery, exploration, history, series
 
 
@@ -52,3 +53,17 @@ def test_aggregations_run_in_generated_code(spark, sf01):
 def df_formatted(df) -> str:
     return df._jdf.queryExecution().explainString(
         df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+
+
+def test_distinct_values_are_counted_one_column_at_a_time(spark, sf01):
+    assert "Expand" not in plan(exploration.distinct_counts(spark, sf01))
+
+
+def test_best_ranks_of_the_day_before_are_shuffled_once(spark, sf01):
+    rows = spark.read.parquet(f"{sf01}/chart_entries.parquet")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert plan(with_prev_rank(rows)).count("Exchange hashpartitioning") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
