@@ -12,6 +12,8 @@ lands in a single task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from hitparade.functions.dates import chart_day
@@ -88,6 +90,26 @@ def split(rows: DataFrame, hashes: DataFrame, *keys: Column) -> tuple[DataFrame,
     return found.where("NOT _found").select(*rows.columns), found.where("_found").select(*rows.columns)
 
 
+def without(rows: DataFrame, *taken: DataFrame, once: bool = False) -> DataFrame:
+    """The ``rows`` of a large stored table that no row of the ``taken`` tables equals in all of its columns.
+
+    With ``once``, rows that share an ``entry_id`` and are equal are returned once.
+    Only rows that may be equal to others are shuffled. The rest stay in the task
+    that reads them, in the order in which they are stored; rows without a value are never taken.
+    """
+    keys = [F.xxhash64(*t.columns) for t in taken]
+    hashes = [t.select(key.alias("hash")) for t, key in zip(taken, keys)]
+    if once:
+        keys.append(F.xxhash64("entry_id"))
+        hashes.append(duplicate_entries(rows).select(keys[-1].alias("hash")))
+    kept, unsure = split(rows, reduce(DataFrame.unionByName, hashes), *keys)
+    if once:
+        unsure = unsure.distinct()
+    for t in taken:
+        unsure = unsure.join(t, t.columns, "left_anti")
+    return kept.unionByName(unsure.select(*rows.columns))
+
+
 def replaced_loads(entries: DataFrame) -> DataFrame:
     """Per chart-day, every file but the one whose earliest ``loaded_at`` is latest (ties: larger file_id).
 
@@ -107,12 +129,7 @@ def clean_stored_history(entries: DataFrame) -> DataFrame:
     found from narrow columns first. Only those rows are shuffled whole; all
     others stay in the task that reads them, in the order in which they are stored.
     """
-    load = F.xxhash64(*CHART_DAY, "file_id")
-    replaced = replaced_loads(entries)
-    hashes = (duplicate_entries(entries).select(F.xxhash64("entry_id").alias("hash"))
-              .unionByName(replaced.select(load.alias("hash"))))
-    kept, unsure = split(entries, hashes, F.xxhash64("entry_id"), load)
-    return kept.unionByName(unsure.distinct().join(replaced, [*CHART_DAY, "file_id"], "left_anti"))
+    return without(entries, replaced_loads(entries), once=True)
 
 
 def as_of(entries: DataFrame, as_of_ts) -> DataFrame:

@@ -10,7 +10,7 @@ from hitparade.functions.dates import chart_day
 from hitparade.functions.text import normal_form_udf
 from hitparade.operators import metrics
 from hitparade.operators.corrections import POSITION, winning_corrections
-from hitparade.operators.history import CHART_DAY
+from hitparade.operators.history import CHART_DAY, without
 from hitparade.plans.cleaned import clean_entries
 from hitparade.plans.delivery import CHART_CSV_INCREMENTAL_LOAD_SQL, chart_csv_incremental_load
 from hitparade.plans.sqlparts import CLEAN_HISTORY, day_sql
@@ -60,20 +60,22 @@ def market_names(rows: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def refreshed(history: DataFrame, loaded: DataFrame, corrections: DataFrame) -> DataFrame:
-    """History with newly loaded chart-days in place of old ones, clean days and markets, and corrections applied."""
-    rows = (history.withColumn("fresh", F.lit(False))
-            .unionByName(loaded.select(*CHART_ENTRY_COLUMNS).withColumn("fresh", F.lit(True))))
-    names = market_names(rows, corrections)
+    """History with newly loaded chart-days in place of old ones, clean days and markets, and corrections applied.
+
+    The spellings of market names are few and are broadcast. Of the stored rows only
+    those are shuffled that a new chart-day or a correction may replace.
+    """
+    loaded = loaded.select(*CHART_ENTRY_COLUMNS)
+    names = F.broadcast(market_names(history.unionByName(loaded), corrections))
 
     def cleaned(df: DataFrame) -> DataFrame:
         return (df.join(names, "region", "left").withColumn("region", F.coalesce("main", "region")).drop("main")
                 .withColumn("chart_date", chart_day(F.col("chart_date"))))
 
-    rows = cleaned(rows)
+    old, new = cleaned(history), cleaned(loaded)
     winners = winning_corrections(cleaned(corrections).where(F.col("chart_date").isNotNull()))
-    new_days = rows.where("fresh").select(*CHART_DAY).distinct()
-    current = rows.where("fresh").unionByName(rows.where("NOT fresh").join(new_days, list(CHART_DAY), "left_anti"))
-    kept = current.join(winners.select(*POSITION), list(POSITION), "left_anti")
+    corrected = winners.select(*POSITION)
+    kept = without(old, new.select(*CHART_DAY).distinct(), corrected).unionByName(without(new, corrected))
     upserts = (winners.where("action = 'upsert'").withColumnRenamed("corrected_at", "loaded_at")
                .withColumn("entry_id", F.lit(None).cast("bigint")).withColumn("file_id", F.lit(None).cast("bigint")))
     columns = [*CHART_ENTRY_COLUMNS, "correction_id"]

@@ -7,6 +7,7 @@ from pyspark.sql import Window, functions as F
 from hitparade.operators import corrections, ordering
 from hitparade.operators.history import clean_history, clean_stored_history
 from hitparade.plans import dashboard, delivery
+from hitparade.plans.publishing import refreshed
 from hitparade.sources.csv_file import read_csv, with_position
 from hitparade.sources.series_source import normal_series
 from tests.conftest import duck
@@ -136,3 +137,20 @@ def test_cleaning_a_stored_table_moves_only_rows_that_may_go(spark, scratch_dir)
     left = set(found)
     untouched = [r for r in map(tuple, stored.collect()) if r in left and r[0] != 5 and r[0] != 1994]
     assert [r for r in found if r[0] != 5 and r[0] != 1994][:1000] == untouched[:1000]
+
+
+def test_publishing_moves_only_rows_that_may_be_replaced(spark, scratch_dir):
+    """Made-up rows: a new delivery replaces one chart-day, and a correction deletes one position."""
+    rows = spark.range(0, 2000, 1, 4).selectExpr(
+        "id AS entry_id", "date_format(date_add(date '2023-01-01', CAST(id % 100 AS INT)), 'yyyy-MM-dd') AS chart_date", "'r' || id % 7 AS region",
+        "'top' AS chart", "CAST(id AS INT) AS rank", "'t' AS title", "'a' AS artist", "'u' AS track_url", "'NEW_ENTRY' AS trend",
+        "id AS streams", "1L AS file_id", "timestamp_ntz '2023-06-01' AS loaded_at")
+    rows.write.parquet(f"{scratch_dir}/rows")
+    stored = spark.read.parquet(f"{scratch_dir}/rows")
+    new = rows.where("entry_id = 8").withColumn("entry_id", F.lit(None).cast("bigint"))
+    fix = rows.where("entry_id = 5").drop("entry_id", "file_id").withColumnRenamed("loaded_at", "corrected_at").selectExpr(
+        "*", "'delete' AS action", "1L AS correction_id")
+    found = [r.entry_id for r in refreshed(stored, new, fix).collect()]
+    gone = {r.entry_id for r in rows.where("entry_id % 100 = 8 AND entry_id % 7 = 1 OR entry_id = 5").collect()}
+    left = [r.entry_id for r in stored.collect() if r.entry_id not in gone]
+    assert found[:1000] == left[:1000] and sorted(found, key=str) == sorted([*left, None], key=str)
