@@ -108,16 +108,24 @@ class OnceTable:
         return (self.spark.read.schema(self.schema + ", batch string")
                 .option("basePath", self.root).parquet(*folders).select(*self.columns()))
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """One row per key, in the order of partition and key, so that each task writes to few folders.
+
+        Rows of one key are in one partition, so the same shuffle also brings them together.
+        """
+        order = list(dict.fromkeys([self.part, *self.keys]))
+        return rows.select(*self.columns()).repartitionByRange(*order).dropDuplicates(order)
+
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Write the rows whose keys are new; returns them (as written).
 
-        Rows are arranged by partition and key first, so that each task writes to few folders.
+        Keys that an earlier batch may have written are looked up only where there is one.
         """
-        rows = rows.dropDuplicates(self.keys)
-        touched = rows.select(self.part).distinct()
-        present = self.read().join(touched, self.part, "left_semi").select(*self.keys)
-        new = rows.join(present, self.keys, "left_anti")
+        if self._folders():
+            touched = rows.select(self.part).distinct()
+            present = self.read().join(touched, self.part, "left_semi").select(*self.keys)
+            rows = rows.join(present, self.keys, "left_anti")
         folder = f"{self.root}/batch={batch_id:012d}-{self.log.attempt}"
-        new.select(*self.columns()).repartitionByRange(self.part, *self.keys).write.partitionBy(self.part).parquet(folder)
+        self.arranged(rows).write.partitionBy(self.part).parquet(folder)
         return (self.spark.read.schema(self.schema).option("basePath", folder).parquet(folder)
                 .select(*self.columns()))

@@ -13,7 +13,7 @@ from pyspark.sql import Window, functions as F
 
 from hitparade.plans import delivery, history, streams
 from hitparade.streaming import jobs
-from hitparade.streaming.state import BatchLog
+from hitparade.streaming.state import BatchLog, OnceTable
 from tests.conftest import duck
 from tests.rowcompare import assert_same
 
@@ -171,3 +171,14 @@ def test_a_stop_just_before_a_commit_repeats_nothing(spark, sf001, entries, scra
         job(spark, src, f"{scratch_dir}/state", max_files=1)
     monkeypatch.setattr(BatchLog, "commit", commit)
     assert_same(job(spark, src, f"{scratch_dir}/state", max_files=1).toPandas(), duck(sf001, sql))
+
+
+def test_rows_are_shuffled_once_to_write_each_key_once(spark, scratch_dir):
+    """Made-up rows: every key twice."""
+    log = BatchLog(spark, scratch_dir)
+    table = OnceTable(spark, f"{scratch_dir}/rows", log, ["id"], "part", "id bigint, part bigint, text string")
+    rows = spark.range(0, 200, 1, 4).selectExpr("id % 100 AS id", "id % 5 AS part", "'t' || id % 100 AS text")
+    assert table.arranged(rows)._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert table.add(rows, 0).count() == 100
+    log.commit(0)
+    assert table.add(rows, 1).count() == 0
