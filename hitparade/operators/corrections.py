@@ -6,15 +6,15 @@ the rows at the position, an upsert replaces them with one corrected row.
 Applying the same corrections to the merged table changes nothing.
 
 The winning corrections are chosen with a partial group limit (one row per
-position leaves each task), and history rows at corrected positions are
-removed with an anti join on the position, which Spark plans as a broadcast
-when the corrections are small and as a shuffle join otherwise.
+position leaves each task). Of the history only rows that may lie at a
+corrected position, or may be stored twice, are shuffled.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from hitparade.operators.history import without
 from hitparade.operators.ordering import top_k
 from hitparade.sources.tables import CHART_ENTRY_COLUMNS
 
@@ -38,24 +38,20 @@ def history_rows(entries: DataFrame) -> DataFrame:
     return entries.distinct()
 
 
-def merge_corrections(entries: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Loaded rows, which may be stored several times, with the corrections applied."""
-    return apply_corrections(history_rows(entries), corrections)
+def merge_corrections(entries: DataFrame, corrections: DataFrame, *taken: DataFrame, once: bool = True) -> DataFrame:
+    """Stored rows, each returned once however often it is stored, with the corrections applied.
 
-
-def apply_corrections(history: DataFrame, corrections: DataFrame) -> DataFrame:
-    """A chart table that has each row once (and a ``correction_id``), with the corrections applied."""
+    Rows that equal one of the ``taken`` tables in its columns go first. Rows added by an
+    earlier merge have no entry id but a ``correction_id``, which is NULL in loaded rows.
+    Without ``once``, no row is looked up for copies.
+    """
+    if "correction_id" not in entries.columns:
+        entries = entries.withColumn("correction_id", F.lit(None).cast("bigint"))
     winners = winning_corrections(corrections)
-    positioned = F.lit(True)
-    for c in POSITION:
-        positioned = positioned & F.col(c).isNotNull()
-    kept = history.where(positioned).join(
-        winners.select(*POSITION), list(POSITION), "left_anti")
-    loose = history.where(~positioned)
+    kept = without(entries, *taken, winners.select(*POSITION), once=once)
     upserts = winners.where(F.col("action") == "upsert").select(
         F.lit(None).cast("bigint").alias("entry_id"), "chart_date", "region", "chart", "rank",
         "title", "artist", "track_url", "trend", "streams",
         F.lit(None).cast("bigint").alias("file_id"),
         F.col("corrected_at").alias("loaded_at"), "correction_id")
-    columns = [*CHART_ENTRY_COLUMNS, "correction_id"]
-    return kept.select(*columns).unionByName(loose.select(*columns)).unionByName(upserts)
+    return kept.select(*CHART_ENTRY_COLUMNS, "correction_id").unionByName(upserts)

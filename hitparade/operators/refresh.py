@@ -6,22 +6,25 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, functions as F
 
-from hitparade.operators.corrections import apply_corrections
-from hitparade.operators.history import CHART_DAY, clean_history
-from hitparade.sources.day_table import ChartDayTable, of_days
+from hitparade.operators.corrections import merge_corrections
+from hitparade.operators.history import CHART_DAY, replaced_loads
+from hitparade.sources.day_table import ChartDayTable, about_days
 
 
 def table_at(entries: DataFrame, corrections: DataFrame, moment: datetime) -> DataFrame:
     """The clean history of what was loaded before ``moment``, with the corrections issued before it."""
-    history = clean_history(entries.where(F.col("loaded_at") < F.lit(moment)))
-    return apply_corrections(history.withColumn("correction_id", F.lit(None).cast("bigint")),
-                             corrections.where(F.col("corrected_at") < F.lit(moment)))
+    entries = entries.where(F.col("loaded_at") < F.lit(moment))
+    return merge_corrections(entries, corrections.where(F.col("corrected_at") < F.lit(moment)), replaced_loads(entries))
 
 
 def compared(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per chart-day that differs: rows before and after, and how many were added and removed."""
+    """Per chart-day that differs: rows before and after, and how many were added and removed.
+
+    Long texts are compared by their hashes, so that they aren't shuffled.
+    """
     both = (old.withColumn("before", F.lit(1)).withColumn("after", F.lit(0))
             .unionByName(new.withColumn("before", F.lit(0)).withColumn("after", F.lit(1))))
+    both = both.withColumns({c: F.xxhash64(c) for c in ("title", "artist", "track_url")})
     rows = both.groupBy(*new.columns).agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
     total = lambda n: F.sum(n).cast("bigint")
     return (rows.groupBy(*CHART_DAY)
@@ -34,8 +37,8 @@ def compared(old: DataFrame, new: DataFrame) -> DataFrame:
 def refresh(table: ChartDayTable, entries: DataFrame, corrections: DataFrame, upto: datetime | None = None) -> None:
     """Take in what was loaded and corrected since the last refresh, and before ``upto`` (by default: all).
 
-    Only chart-days with new loads or corrections are worked out again, and of
-    those only the ones that differ are written.
+    Only chart-days with new loads or corrections (and a few others) are worked
+    out again, and of those only the ones that differ are written.
     """
     state = table.state()
     if upto is None:
@@ -47,6 +50,6 @@ def refresh(table: ChartDayTable, entries: DataFrame, corrections: DataFrame, up
         return
     new = lambda c: (F.col(c) >= F.lit(state.upto)) & (F.col(c) < F.lit(upto))
     touched = (entries.where(new("loaded_at")).select(*CHART_DAY)
-               .unionByName(corrections.where(new("corrected_at")).select(*CHART_DAY)).distinct())
-    rows = table_at(of_days(entries, touched), of_days(corrections, touched), upto)
-    table.publish(rows, compared(table.read(touched), rows), upto)
+               .unionByName(corrections.where(new("corrected_at")).select(*CHART_DAY)).distinct().checkpoint())
+    rows = table_at(about_days(entries, touched), about_days(corrections, touched), upto)
+    table.publish(rows, compared(about_days(table.read(), touched), rows), upto)

@@ -13,7 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F
 
-from hitparade.operators.history import CHART_DAY
+from hitparade.operators.history import CHART_DAY, split
 from hitparade.sources.sinks import VersionedTable
 
 
@@ -22,9 +22,15 @@ def same_day(a: str, b: str) -> Column:
     return F.expr(" AND ".join(f"{a}.{c} <=> {b}.{c}" for c in CHART_DAY))
 
 
+def about_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """All rows of the given chart-days and of a few others, which depend on ``days`` alone; no row is shuffled."""
+    day = F.xxhash64(*CHART_DAY)
+    return split(rows, days.select(day.alias("hash")), day)[1]
+
+
 def of_days(rows: DataFrame, days: DataFrame) -> DataFrame:
     """The rows of the given chart-days."""
-    return rows.alias("r").join(days.alias("d"), same_day("r", "d"), "left_semi")
+    return about_days(rows, days).alias("r").join(days.alias("d"), same_day("r", "d"), "left_semi")
 
 
 class ChartDayTable:
@@ -44,11 +50,16 @@ class ChartDayTable:
         """The current chart-days, each with the refresh that wrote it."""
         return self.manifest.read().where("upto IS NULL").select(*CHART_DAY, "refresh")
 
-    def read(self, days: DataFrame | None = None) -> DataFrame:
-        """The current rows, of all chart-days or of those given."""
-        current = self.days() if days is None else of_days(self.days(), days)
-        rows = self.spark.read.parquet(f"{self.root}/rows").alias("r")
-        return rows.join(current.alias("m"), same_day("r", "m") & F.expr("r.refresh = m.refresh"), "left_semi").drop("refresh")
+    def read(self) -> DataFrame:
+        """The current rows. Only those are shuffled whose chart-day a later refresh may have written again."""
+        current = self.days()
+        is_current = same_day("r", "m") & F.expr("r.refresh = m.refresh")
+        finished = F.broadcast(current.select("refresh").distinct())
+        rows, written = (self.spark.read.parquet(f"{self.root}/{part}").join(finished, "refresh", "left_semi") for part in ("rows", "changes"))
+        replaced = written.alias("r").join(current.alias("m"), is_current, "left_anti")
+        load = F.xxhash64(*CHART_DAY, "refresh")
+        kept, unsure = split(rows, replaced.select(load.alias("hash")), load)
+        return kept.unionByName(unsure.alias("r").join(current.alias("m"), is_current, "left_semi")).drop("refresh")
 
     def changes(self) -> DataFrame:
         """What the last refresh changed, one row per chart-day."""

@@ -91,3 +91,17 @@ def test_a_value_counts_until_its_last_row_goes(spark):
     days = spark.createDataFrame([(date(2024, 1, n),) for n in range(1, 8)], "day date")
     got = [tuple(r)[1:] for r in tile_history.tiles_by_day(tile_history.signed_changes(df), days).orderBy("day").collect()]
     assert got == [(1, 1, 1, 5), (1, 2, 1, 5), (1, 1, 1, 5), (0, 0, 0, 0), (0, 0, 0, 0), (1, 1, 0, 1), (1, 1, 0, 1)]
+
+
+def test_the_table_at_a_moment_keeps_other_rows_in_place(spark, scratch_dir):
+    """Made-up rows: one is stored twice, and one is deleted by a correction."""
+    rows = spark.range(0, 2000, 1, 4).selectExpr(
+        "id AS entry_id", "'2023-01-01' AS chart_date", "'r' || id % 7 AS region", "'top' AS chart", "CAST(id AS INT) AS rank", "'t' AS title",
+        "'a' AS artist", "'u' AS track_url", "'NEW_ENTRY' AS trend", "id AS streams", "1L AS file_id", "timestamp_ntz '2023-01-02' AS loaded_at")
+    rows.unionByName(rows.where("entry_id = 1999")).write.parquet(f"{scratch_dir}/rows")
+    stored = spark.read.parquet(f"{scratch_dir}/rows")
+    fix = (rows.where("entry_id = 1998").drop("entry_id", "file_id").withColumnRenamed("loaded_at", "corrected_at")
+           .selectExpr("*", "'delete' AS action", "1L AS correction_id"))
+    found = [r.entry_id for r in table_at(stored, fix, END).collect()]
+    assert found[:1000] == [r.entry_id for r in stored.collect() if r.entry_id < 1998][:1000]
+    assert sorted(found) == [n for n in range(2000) if n != 1998]
