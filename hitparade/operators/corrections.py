@@ -27,17 +27,6 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
             .drop("position"))
 
 
-def history_rows(entries: DataFrame) -> DataFrame:
-    """One row per entry id, plus ``correction_id`` (NULL) when missing.
-
-    Rows added by an earlier merge have no entry id and are kept as they are.
-    """
-    if "correction_id" not in entries.columns:
-        entries = entries.withColumn("correction_id", F.lit(None).cast("bigint"))
-    # copies are identical rows; added rows differ by correction_id
-    return entries.distinct()
-
-
 def merge_corrections(entries: DataFrame, corrections: DataFrame, *taken: DataFrame, once: bool = True) -> DataFrame:
     """Stored rows, each returned once however often it is stored, with the corrections applied.
 

@@ -6,6 +6,7 @@ files have landed. The final tables must equal the batch definitions.
 """
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -173,6 +174,18 @@ def test_a_stop_just_before_a_commit_repeats_nothing(spark, sf001, entries, scra
     assert_same(job(spark, src, f"{scratch_dir}/state", max_files=1).toPandas(), duck(sf001, sql))
 
 
+def test_a_correction_leaves_what_is_written_as_it_is(spark, sf001, entries, scratch_dir):
+    """The work of a batch depends on its corrections, not on the size of the days that they touch."""
+    fixes = spark.read.parquet(f"{sf001}/chart_corrections.parquet")
+    parts = land(fixes, f"{scratch_dir}/slices", 2, ["corrected_at"])
+    written = lambda: {str(p) for p in Path(f"{scratch_dir}/state").rglob("*.parquet")}
+    jobs.corrections_merge(spark, entries, landing(spark, parts, f"{scratch_dir}/in", 1), f"{scratch_dir}/state")
+    before = written()
+    got = jobs.corrections_merge(spark, entries, landing(spark, parts, f"{scratch_dir}/in", 2), f"{scratch_dir}/state")
+    assert before and before <= written()
+    assert_same(got.toPandas(), duck(sf001, history.CHART_CORRECTIONS_MERGE_SQL))
+
+
 def test_rows_are_shuffled_once_to_write_each_key_once(spark, scratch_dir):
     """Made-up rows: every key twice."""
     log = BatchLog(spark, scratch_dir)
